@@ -70,7 +70,7 @@ def _norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return float(f"{round(v, digits + 3):.{digits + 4}g}") + 0.0
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
