@@ -48,46 +48,51 @@ def target_encoding_table(df: DataFrame, category: str, target: str) -> DataFram
 
 
 def target_encode_crossfit(
-    df: DataFrame, fold_col: str, categories: Sequence[str], target: str
+    df: DataFrame, keys: Sequence[str], fold_col: str, categories: Sequence[str], target: str
 ) -> DataFrame:
-    """Cross-fitted encoding: each training row is encoded from the other folds only.
+    """Cross-fitted encoding: each row is encoded from the other folds only.
 
-    Moments (count, sum, sum of squares) are aggregated per (fold, category)
-    and per fold; the statistics of "all folds but f" are totals minus fold f,
-    so the work is two small aggregations and joins, not one fit per fold.
-    Adds ``<category>_te`` for each category column.
+    All category columns are stacked into one long table (row keys, category
+    name, category value), so the work is one grouped aggregation of moments
+    (count, sum, sum of squares) per (category, value, fold), one join back
+    and one pivot -- not one join per category. The statistics of "all folds
+    but f" are totals minus fold f. Values never seen in the other folds get
+    the other folds' mean. Adds ``<category>_te`` for each category column.
     """
-    rows = df
-    gtot = rows.filter(F.col(target).isNotNull()).groupBy(fold_col).agg(
-        F.count(F.lit(1)).alias("_gn"), F.sum(target).alias("_gs"), F.sum(F.col(target) ** 2).alias("_gq")
+    y = F.col(target).cast("double")
+    long = df.select(
+        *keys, fold_col, y.alias("_y"),
+        F.inline(F.array(*[F.struct(F.lit(f"{c}_te").alias("_cat"), F.col(c).cast("string").alias("_val")) for c in categories])),
     )
-    all_g = gtot.agg(F.sum("_gn").alias("n"), F.sum("_gs").alias("s"), F.sum("_gq").alias("q")).first()
-    tot_n, tot_s, tot_q = (F.lit(all_g[k]).cast("double") for k in ("n", "s", "q"))
-    out = rows
-    for cat in categories:
-        ctot = rows.filter(F.col(target).isNotNull()).groupBy(fold_col, cat).agg(
-            F.count(F.lit(1)).alias("_cn"), F.sum(target).alias("_cs"), F.sum(F.col(target) ** 2).alias("_cq")
-        )
-        call = ctot.groupBy(cat).agg(F.sum("_cn").alias("_CN"), F.sum("_cs").alias("_CS"), F.sum("_cq").alias("_CQ"))
-        stats = (
-            out.select(fold_col, cat).distinct()
-            .join(ctot, [fold_col, cat], "left")
-            .join(call, cat, "left")
-            .join(gtot, fold_col, "left")
-        )
-        n_c = F.col("_CN") - F.coalesce("_cn", F.lit(0))
-        s_c = F.col("_CS") - F.coalesce("_cs", F.lit(0.0))
-        q_c = F.col("_CQ") - F.coalesce("_cq", F.lit(0.0))
-        n = tot_n - F.coalesce("_gn", F.lit(0))
-        s = tot_s - F.coalesce("_gs", F.lit(0.0))
-        q = tot_q - F.coalesce("_gq", F.lit(0.0))
-        m = s / n
-        v = F.greatest(q / n - m * m, F.lit(0.0))
-        mc = s_c / n_c
-        vc = F.greatest(q_c / n_c - mc * mc, F.lit(0.0))
-        num = n_c * v
-        w = F.when(num + vc == 0, F.lit(1.0)).otherwise(num / (num + vc))
-        enc = F.when(F.coalesce(n_c, F.lit(0)) > 0, w * mc + (1 - w) * m).otherwise(m)
-        table = stats.select(fold_col, cat, enc.alias(f"{cat}_te"))
-        out = out.join(table, [fold_col, cat], "left")
-    return out
+    obs = long.filter(F.col("_y").isNotNull())
+    per = obs.groupBy("_cat", "_val", fold_col).agg(
+        F.count(F.lit(1)).alias("_cn"), F.sum("_y").alias("_cs"), F.sum(F.col("_y") ** 2).alias("_cq")
+    )
+    tot = per.groupBy("_cat", "_val").agg(F.sum("_cn").alias("_all_n"), F.sum("_cs").alias("_all_s"), F.sum("_cq").alias("_all_q"))
+    rows = df.filter(y.isNotNull())
+    gf = rows.groupBy(fold_col).agg(F.count(F.lit(1)).alias("_gn"), F.sum(y).alias("_gs"), F.sum(y * y).alias("_gq"))
+    g = gf.agg(F.sum("_gn").alias("n"), F.sum("_gs").alias("s"), F.sum("_gq").alias("q")).first()
+    tot_n, tot_s, tot_q = (F.lit(g[k] or 0).cast("double") for k in ("n", "s", "q"))
+    stats = (
+        long.select("_cat", "_val", fold_col).distinct()
+        .join(per, ["_cat", "_val", fold_col], "left")
+        .join(tot, ["_cat", "_val"], "left")
+        .join(gf, fold_col, "left")
+    )
+    n_c = F.coalesce(F.col("_all_n"), F.lit(0)) - F.coalesce("_cn", F.lit(0))
+    s_c = F.coalesce(F.col("_all_s"), F.lit(0.0)) - F.coalesce("_cs", F.lit(0.0))
+    q_c = F.coalesce(F.col("_all_q"), F.lit(0.0)) - F.coalesce("_cq", F.lit(0.0))
+    n = tot_n - F.coalesce("_gn", F.lit(0))
+    s_ = tot_s - F.coalesce("_gs", F.lit(0.0))
+    q = tot_q - F.coalesce("_gq", F.lit(0.0))
+    m = s_ / n
+    v = F.greatest(q / n - m * m, F.lit(0.0))
+    mc = s_c / n_c
+    vc = F.greatest(q_c / n_c - mc * mc, F.lit(0.0))
+    num = n_c * v
+    w = F.when(num + vc == 0, F.lit(1.0)).otherwise(num / (num + vc))
+    enc = F.when(n_c > 0, w * mc + (1 - w) * m).otherwise(m)
+    table = stats.select("_cat", "_val", fold_col, enc.alias("_enc"))
+    joined = long.join(table, ["_cat", "_val", fold_col], "left")
+    wide = joined.groupBy(*keys).pivot("_cat", [f"{c}_te" for c in categories]).agg(F.first("_enc"))
+    return df.join(wide, list(keys), "left")

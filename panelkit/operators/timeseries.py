@@ -35,8 +35,13 @@ def _has_null(xs: Column) -> Column:
     return F.exists(xs, lambda x: x.isNull())
 
 
-def smoothed_array(xs: Column, alpha: float | Column) -> Column:
-    """Array of one-step-ahead smoothed values for an ordered value array."""
+def smoothed_array(xs: Column, alpha: float | Column, gaps: str = "null_series") -> Column:
+    """Array of one-step-ahead smoothed values for an ordered value array.
+
+    ``gaps="null_series"``: any null makes the whole smoothed series null.
+    ``gaps="carry"``: a null value leaves the smoothed level unchanged (the
+    next forecast repeats the last one), so gaps do not erase a series.
+    """
     a = alpha if isinstance(alpha, Column) else F.lit(float(alpha))
     init = F.struct(
         F.lit(None).cast("double").alias("s"),
@@ -45,9 +50,14 @@ def smoothed_array(xs: Column, alpha: float | Column) -> Column:
 
     def step(acc, x):
         nxt = F.when(acc["s"].isNull(), x).otherwise(a * x + (F.lit(1.0) - a) * acc["s"])
+        if gaps == "carry":
+            nxt = F.when(x.isNull(), acc["s"]).otherwise(nxt)
         return F.struct(nxt.alias("s"), F.array_append(acc["out"], acc["s"]).alias("out"))
 
-    return F.when(~_has_null(xs), F.aggregate(xs, init, step, lambda acc: acc["out"]))
+    smoothed = F.aggregate(xs, init, step, lambda acc: acc["out"])
+    if gaps == "carry":
+        return smoothed
+    return F.when(~_has_null(xs), smoothed)
 
 
 def _series(df: DataFrame, entity: str, order: str, carry: Sequence[str]) -> DataFrame:
@@ -64,17 +74,20 @@ def smooth_and_lag(
     lags: Sequence[int] = (),
     prefix: str = "smoothed_",
     lag_suffix: str = "_l{k}",
+    gaps: str = "null_series",
+    position: str | None = None,
 ) -> DataFrame:
     """Add ``<prefix><col>`` per column and, per lag k, the smoothed value k rows back.
 
     Lag names follow ``lag_suffix`` with ``k`` = lag + 1, so lag 1 is ``_l2``
-    and lag 2 is ``_l3``. All input columns are carried through.
+    and lag 2 is ``_l3``. All input columns are carried through; ``position``
+    names an optional 1-based row position within the entity.
     """
     carry = [c for c in df.columns if c != entity]
     grouped = _series(df, entity, order, carry)
     smooth_cols = {c: f"_sm_{c}" for c in cols}
     grouped = grouped.select(
-        entity, _ROWS, *[smoothed_array(_values(F.col(_ROWS), c), alpha).alias(a) for c, a in smooth_cols.items()]
+        entity, _ROWS, *[smoothed_array(_values(F.col(_ROWS), c), alpha, gaps).alias(a) for c, a in smooth_cols.items()]
     )
 
     def build(r, i):
@@ -87,6 +100,8 @@ def smooth_and_lag(
                         f"{prefix}{c}{lag_suffix.format(k=lag + 1)}"
                     )
                 )
+        if position:
+            fields.append((i + 1).alias(position))
         return F.struct(*fields)
 
     out = grouped.select(entity, F.inline(F.transform(F.col(_ROWS), build)))
