@@ -113,8 +113,9 @@ def merged_panel(spark: SparkSession, data_dir: str, max_null_fraction: float =
     districts. The static table has one row per commune, so adaptive
     execution can broadcast it after measuring it.
     """
-    panel = inputs.panel(spark, data_dir)
-    raw_static = static_profiles(spark, data_dir, repair_indicators=False).cache()
+    # Both are read several times below: materialise them once and cut their lineage.
+    panel = inputs.panel(spark, data_dir).checkpoint()
+    raw_static = static_profiles(spark, data_dir, repair_indicators=False).checkpoint()
     unrepaired = panel.join(_with_land_flag(raw_static), "ninsee", "left")
     static_cols = [c for c in unrepaired.columns if c not in panel.columns]
     prof = profile.null_profile(unrepaired, static_cols).collect()
@@ -147,7 +148,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     and weather with one- and two-row lags; each commune's first three rows
     are dropped.
     """
-    merged = merged_panel(spark, data_dir).cache()
+    merged = merged_panel(spark, data_dir).checkpoint()
     daily_cols = [*POLLUTANTS, *WEATHER_VARIABLES]
     static_cols = [c for c in merged.columns if c not in KEYS + daily_cols]
     static = merged.select("ninsee", *static_cols).dropDuplicates(["ninsee"])
@@ -157,13 +158,13 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     numeric = [c for c in static_cols if isinstance(static.schema[c].dataType, T.NumericType)]
     transform = [c for c in numeric if not c.startswith("share_") and c != "land_comp_missing"]
-    static = static.select("ninsee", *[F.col(c).cast("double").alias(c) if c in numeric else F.col(c) for c in static_cols]).cache()
+    static = static.select("ninsee", *[F.col(c).cast("double").alias(c) if c in numeric else F.col(c) for c in static_cols]).checkpoint()
     lambdas = {r["column_name"]: (r["lambda"] if r["lambda"] is not None else 1.0) for r in fit_yeo_johnson(static, transform).collect()}
     yj = apply_yeo_johnson(static, ["ninsee"], lambdas, prefix="")
     others = static.select("ninsee", *[c for c in static_cols if c not in transform])
-    block = yj.join(others, "ninsee")
+    block = yj.join(others, "ninsee").checkpoint()
     impute_cols = [c for c in numeric]
-    imputed = knn_impute(block.select("ninsee", *impute_cols), "ninsee", impute_cols, k=10)
+    imputed = knn_impute(block.select("ninsee", *impute_cols), "ninsee", impute_cols, k=10).checkpoint()
     text_cols = [c for c in static_cols if c not in numeric]
     static_block = imputed.join(block.select("ninsee", *text_cols), "ninsee") if text_cols else imputed
 
