@@ -97,6 +97,33 @@ def error_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.error_cdf(inputs.forecast_rows(spark, data_dir, "no2"), KEYS)
 
 
+def smoothed_forecast_metrics_gap_carry(spark: SparkSession, data_dir: str, alpha: float = 0.3) -> DataFrame:
+    """Accuracy of the smoothed-history forecast per pollutant when missing days carry
+    the smoothed level forward instead of voiding the commune's series.
+
+    Each commune's first three rows are warm-up; rows with both the reading
+    and the forecast present are scored: n, rmse, mae, r2, mean residual and
+    the sample sd of the readings.
+    """
+    r = inputs.readings(spark, data_dir).select(*KEYS, *POLLUTANTS)
+    sm = smooth_and_lag(r, "ninsee", "date", POLLUTANTS, alpha=alpha, gaps="carry", position="_pos")
+    sm = sm.filter(F.col("_pos") > 3)
+    stacked = sm.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(p).alias("target"), F.col(p).alias("a"), F.col(f"smoothed_{p}").alias("p"))
+                    for p in POLLUTANTS
+                ]
+            )
+        )
+    )
+    pred = diag.residual_rows(stacked, ["target"], "a", "p")
+    return diag.regression_metrics(pred, ["target"]).select(
+        "target", "n", "rmse", "mae", "r2", "mean_residual", "sd_actual"
+    )
+
+
 EXP_SMOOTHING_FIXED_ALPHA_SQL = with_ctes(
     CLEAN_READINGS_CTE,
     SMOOTHED_CTE,

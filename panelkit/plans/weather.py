@@ -27,14 +27,18 @@ def explode_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_weather_batches(
-    responses: DataFrame, path: str, start_batch: int | None = None, stop_batch: int | None = None
-) -> None:
-    """Write daily weather for batches in [start_batch, stop_batch) into one partition per batch.
+    responses: DataFrame, run: RunFolder, name: str, start_batch: int | None = None, stop_batch: int | None = None
+) -> str:
+    """Write daily weather for batches in [start_batch, stop_batch) into one partition per batch
+    of the run's table ``name``; returns its path.
 
     Each batch is exploded from its own downloads only. Dynamic partition
     overwrite replaces exactly the batches being written, so rerunning a batch
     replaces it instead of appending duplicates, and untouched batches stay.
+    The table lives in the job's own run folder, so only partitions this job
+    wrote are ever replaced.
     """
+    path = run.table(name)
     rows = responses
     if start_batch is not None:
         rows = rows.filter(F.col("batch_no") >= start_batch)
@@ -49,6 +53,7 @@ def write_weather_batches(
         .partitionBy("batch_no")
         .parquet(path)
     )
+    return path
 
 
 def weather_batch_resume(spark: SparkSession, data_dir: str, start_batch: int | None = None) -> DataFrame:
@@ -69,9 +74,8 @@ def weather_batch_resume(spark: SparkSession, data_dir: str, start_batch: int |
         start_batch = max(bounds["lo"], stop - 1)
     start_batch = min(start_batch, stop)
     run = RunFolder(spark, "weather_batch_resume")
-    path = run.table("daily_weather_batches")
-    write_weather_batches(responses, path, stop_batch=stop)
-    write_weather_batches(responses, path, start_batch=start_batch)
+    path = write_weather_batches(responses, run, "daily_weather_batches", stop_batch=stop)
+    write_weather_batches(responses, run, "daily_weather_batches", start_batch=start_batch)
     stored = spark.read.parquet(path)
     return stored.select(F.col("batch_no").cast("int"), "ninsee", "date", *WEATHER_VARIABLES)
 

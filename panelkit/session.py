@@ -8,7 +8,6 @@ folder, so no job ever removes or overwrites data that an earlier run left.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -73,11 +72,3 @@ class RunFolder:
 
     def table(self, name: str) -> str:
         return f"{self.path}/{name}"
-
-    def local_path(self, name: str) -> str:
-        """A path for small driver-side files (JSON parameters); only valid for local folders."""
-        path = self.table(name)
-        if path.startswith("file:"):
-            path = path[len("file:"):]
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        return path

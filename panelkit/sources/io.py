@@ -49,18 +49,20 @@ def explode_daily_series(df: DataFrame, key: str, start: str, step: str, end: st
     )
 
 
-def append_batches(df: DataFrame, key: str, path: str, batch_size: int = 25, start_batch: int = 0) -> DataFrame:
-    """Number keys in code order into fixed-size batches and write batches >= start_batch.
+def append_batches(df: DataFrame, key: str, run, name: str, batch_size: int = 25, start_batch: int = 0) -> DataFrame:
+    """Number keys in code order into fixed-size batches and write batches >= start_batch
+    into the run folder's table ``name`` (a ``panelkit.session.RunFolder``).
 
     Each batch is a partition replaced on rewrite (dynamic overwrite), so
-    resuming after a stop adds no duplicates. Returns the batch numbers.
+    resuming after a stop adds no duplicates; only partitions of this run's
+    own table are replaced. Returns the (key, batch) assignment.
     """
     from panelkit.operators.ordering import with_global_position
 
     keys = with_global_position(df.select(key).distinct(), [key], name="_rank")
     batches = keys.select(key, F.floor((F.col("_rank") - 1) / batch_size).cast("int").alias("batch"))
     out = df.join(batches, key).filter(F.col("batch") >= start_batch)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(run.table(name))
     return batches
 
 

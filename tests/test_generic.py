@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from panelkit.operators import columns as C
 from panelkit.operators import joins as J
 from panelkit.operators import reshape as R
+from panelkit.session import RunFolder
 from panelkit.sources import io
 
 
@@ -108,8 +109,8 @@ def test_text_round_trips(spark):
     days = io.explode_daily_series(arrays, "k", "s", "st", "e", ["v"]).collect()
     assert [r["date"] for r in days] == [dt.date(1970, 1, 1), dt.date(1970, 1, 2)]
     codes = spark.createDataFrame([(f"{i:05d}", float(i)) for i in range(60)], "ninsee string, x double")
-    target = os.path.join(out, "batches")
-    io.append_batches(codes, "ninsee", target, batch_size=25)
-    io.append_batches(codes, "ninsee", target, batch_size=25, start_batch=1)
-    stored = spark.read.parquet(target)
+    run = RunFolder(spark, "batch_test")
+    io.append_batches(codes, "ninsee", run, "batches", batch_size=25)
+    io.append_batches(codes, "ninsee", run, "batches", batch_size=25, start_batch=1)
+    stored = spark.read.parquet(run.table("batches"))
     assert stored.count() == 60 and stored.select("batch").distinct().count() == 3

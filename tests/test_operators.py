@@ -70,11 +70,10 @@ def test_fitted_weight_matches_brute_force(spark):
 def test_residual_trend_and_cdf(spark):
     rows = [("a", D0 + dt.timedelta(days=i), float(i), float(i + 1)) for i in range(6)]
     pred = spark.createDataFrame(rows, "ninsee string, date date, predicted double, residual double").withColumn("abs_error", F.abs("residual"))
+    # n = 6 with divisor 1 gives a window of 6 rows; divisor 1.5 gives 4.
     trend = [r["trend"] for r in diag.residual_trend(pred, ["ninsee", "date"], divisor=1).orderBy("predicted").collect()]
-    # n = 6 and divisor 1 give w = 6; use divisor so that w = 4 below.
     assert trend == [None, None, None, 3.5, None, None]
-    pred8 = pred
-    trend4 = [r["trend"] for r in diag.residual_trend(pred8, ["ninsee", "date"], divisor=1.5).orderBy("predicted").collect()]
+    trend4 = [r["trend"] for r in diag.residual_trend(pred, ["ninsee", "date"], divisor=1.5).orderBy("predicted").collect()]
     assert trend4 == [None, None, 2.5, 3.5, 4.5, None]
     cdf = diag.error_cdf(pred, ["ninsee", "date"]).orderBy("position").collect()
     assert [r["position"] for r in cdf] == [1, 2, 3, 4, 5, 6]
@@ -269,3 +268,11 @@ def test_indicator_parsing_matches_csv_module(spark):
                     val = None
             want.append((code, name, val))
     assert got == sorted(want)
+
+
+def test_gap_carrying_smoothing(spark):
+    xs = [10.0, None, 14.0, 18.0]
+    df = spark.createDataFrame([("a", d, x) for d, x in zip(_days(4), xs)], "ninsee string, date date, v double")
+    out = [r["smoothed_v"] for r in smooth_and_lag(df, "ninsee", "date", ["v"], alpha=0.5, gaps="carry").orderBy("date").collect()]
+    # s2 = 10; a missing x2 keeps s3 = 10; s4 = 0.5 * 14 + 0.5 * 10.
+    assert out == [None, 10.0, 10.0, 12.0]
