@@ -114,3 +114,18 @@ def test_text_round_trips(spark):
     io.append_batches(codes, "ninsee", run, "batches", batch_size=25, start_batch=1)
     stored = spark.read.parquet(run.table("batches"))
     assert stored.count() == 60 and stored.select("batch").distinct().count() == 3
+
+
+def test_sorts_and_sets(spark):
+    from panelkit.operators import sets as S
+
+    df = spark.createDataFrame([("b", 2.0), ("a", None), ("c", 2.0), ("d", 5.0)], "k string, v double")
+    assert [r["k"] for r in S.sort_rows(df, ["v", "k"], [True, False]).collect()] == ["d", "b", "c", "a"]
+    assert [r["k"] for r in S.top_k(df, "v", 2, ["k"]).collect()] == ["d", "b"]
+    extra = spark.createDataFrame([("e",)], "k string")
+    assert S.union_by_name([df, extra]).count() == 5
+    keys = df.select("k")
+    train = spark.createDataFrame([("a",), ("b",)], "k string")
+    test = S.except_keys(keys, train)
+    assert sorted(r[0] for r in test.collect()) == ["c", "d"]
+    assert S.intersect_keys(train, test).count() == 0
