@@ -77,14 +77,13 @@ def energy_pivot(sectors: DataFrame) -> DataFrame:
     A sector present only with nulls gives 0, an absent sector null; totals
     sum the five cells skipping nulls.
     """
-    rows = sectors.select(
+    # Exact repeats are judged on the delivered values, before names are normalised.
+    rows = sectors.distinct().select(
         strip_ws("code_commune").alias("code_commune"),
         F.lower(strip_ws("code_grand_secteur")).alias("_sector"),
-        "operateur",
-        "annee",
         "nb_sites",
         nan_to_null("conso_totale_mwh").alias("conso_totale_mwh"),
-    ).distinct()
+    )
     aggs = []
     for s in SECTORS:
         present = F.count_if(F.col("_sector") == s) > 0
@@ -260,10 +259,10 @@ FROM g
 ENERGY_SECTOR_PIVOT_SQL = (
     r"""
 WITH rows AS (
-    SELECT DISTINCT regexp_replace(code_commune, '^\s+|\s+$', '', 'g') AS code_commune,
-        lower(regexp_replace(code_grand_secteur, '^\s+|\s+$', '', 'g')) AS sector, operateur, annee, nb_sites,
+    SELECT regexp_replace(code_commune, '^\s+|\s+$', '', 'g') AS code_commune,
+        lower(regexp_replace(code_grand_secteur, '^\s+|\s+$', '', 'g')) AS sector, nb_sites,
         CASE WHEN isnan(conso_totale_mwh) THEN NULL ELSE conso_totale_mwh END AS conso
-    FROM energy_sectors
+    FROM (SELECT DISTINCT * FROM energy_sectors)
 ),
 g AS (SELECT code_commune, """
     + ",\n    ".join(
