@@ -43,7 +43,8 @@ def _indicator_wide(spark: SparkSession, data_dir: str, repair: bool) -> DataFra
     rows = parse_exports(read_table(spark, data_dir, "indicator_lines"), read_table(spark, data_dir, "column_crosswalk"))
     if repair:
         rows = inherit_from_parent(rows, read_table(spark, data_dir, "district_parents")).drop("inherited")
-    rows = rows.filter(F.col("ninsee").isNotNull() & (F.col("ninsee") != "")).cache()
+    # Read twice (variable list, pivot): materialised once, without holding a cache.
+    rows = rows.filter(F.col("ninsee").isNotNull() & (F.col("ninsee") != "")).checkpoint()
     # The variable list is one small row per indicator column.
     names = sorted(r[0] for r in rows.select("variable").distinct().collect())
     return rows.groupBy("ninsee").pivot("variable", names).agg(F.avg("value"))
