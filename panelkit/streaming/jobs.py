@@ -17,7 +17,7 @@ from panelkit.session import RunFolder
 from panelkit.sources.pollutants import READING_COLUMNS, accepted_rows, current_readings
 from panelkit.sources.tables import POLLUTANTS, SCHEMAS, WEATHER_VARIABLES, read_table
 from panelkit.sources.weather import explode_downloads, latest_per_day
-from panelkit.streaming.upsert import arrival_waves, compact, current_view, land_files, run_upsert_stream, write_changes
+from panelkit.streaming.upsert import arrival_waves, compact, land_files, run_upsert_stream
 
 READING_VALUES = ["no2", "o3", "pm10", "received_at"]
 WEATHER_VALUES = ["fetched_at", *WEATHER_VARIABLES]
@@ -50,43 +50,93 @@ def stream_pollutant_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(spark, run.table("changes"), run.table("current"), keys, READING_VALUES).select(*READING_COLUMNS)
 
 
+def _department_state_update(key, batches, state):
+    """Fold new readings of one (department, day) into the per-commune current readings
+    kept in state, and emit the group's means.
+
+    The state holds one entry per commune of the department (bounded by the
+    department's communes, not by rows). A commune's entry is replaced only by
+    a reading that wins the current-reading order: later ``received_at``, ties
+    by larger no2, o3, pm10 with nulls lowest.
+    """
+    import math
+
+    import pandas as pd
+
+    def order_key(rec):
+        def v(x):
+            return (0, 0.0) if x is None or (isinstance(x, float) and math.isnan(x)) else (1, float(x))
+
+        return (rec[0], v(rec[1]), v(rec[2]), v(rec[3]))
+
+    current = {}
+    if state.exists:
+        (codes, recv, no2, o3, pm10) = state.get
+        for c, r, a, b, d in zip(codes, recv, no2, o3, pm10):
+            current[c] = (r, a, b, d)
+    for pdf in batches:
+        for c, r, a, b, d in zip(pdf["ninsee"], pdf["received_at_us"], pdf["no2"], pdf["o3"], pdf["pm10"]):
+            rec = (int(r), None if pd.isna(a) else float(a), None if pd.isna(b) else float(b), None if pd.isna(d) else float(d))
+            if c not in current or order_key(rec) > order_key(current[c]):
+                current[c] = rec
+    codes = sorted(current)
+    state.update((
+        codes,
+        [current[c][0] for c in codes],
+        [current[c][1] for c in codes],
+        [current[c][2] for c in codes],
+        [current[c][3] for c in codes],
+    ))
+
+    def mean(i):
+        vals = [current[c][i] for c in codes if current[c][i] is not None]
+        return sum(vals) / len(vals) if vals else None
+
+    yield pd.DataFrame(
+        {
+            "department": [key[0]],
+            "date": [key[1]],
+            "no2_mean": [mean(1)],
+            "o3_mean": [mean(2)],
+            "pm10_mean": [mean(3)],
+            "n_communes": [len(codes)],
+        }
+    )
+
+
 def stream_department_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean concentration per department, kept current as readings stream in.
 
-    The stream maintains the current reading per commune and day. After each
-    micro-batch only the (department, day) groups it touched are recomputed,
-    reading just those departments' partitions of the current readings, so a
-    correction replaces the earlier value in the mean.
+    One stateful operator (``applyInPandasWithState``) keyed by (department,
+    day) keeps each commune's current reading, so a correction replaces the
+    earlier value in the mean; each micro-batch emits the groups it touched,
+    which are upserted into the change log.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     run = RunFolder(spark, "stream_department_daily_means")
-    changes, means = run.table("changes"), run.table("means")
-    keys = ["ninsee", "date"]
+    out_schema = "department string, date date, no2_mean double, o3_mean double, pm10_mean double, n_communes bigint"
+    state_schema = (
+        "codes array<string>, received array<bigint>, no2 array<double>, o3 array<double>, pm10 array<double>"
+    )
 
-    def after_batch(batch: DataFrame, batch_id: int) -> None:
-        # "dep_part" is a prefixed copy of the department used only as the folder
-        # name, so partition discovery cannot turn codes like "01" into numbers.
-        batch = (
-            batch.withColumn("department", F.substring("ninsee", 1, 2))
-            .withColumn("dep_part", F.concat(F.lit("d"), F.col("department")))
-            .persist()
+    def transform(stream):
+        rows = accepted_rows(stream).select(
+            F.substring("ninsee", 1, 2).alias("department"),
+            "date",
+            "ninsee",
+            F.unix_micros("received_at").alias("received_at_us"),
+            *POLLUTANTS,
         )
-        write_changes(batch, batch_id, changes, partition_by=["dep_part"])
-        touched = batch.select("department", "date").distinct()
-        parts = [r[0] for r in batch.select("dep_part").distinct().collect()]
-        if parts:
-            current = current_view(spark, changes, ["dep_part", "department", *keys], READING_VALUES)
-            agg = (
-                current.filter(F.col("dep_part").isin(parts))
-                .join(touched, ["department", "date"], "left_semi")
-                .groupBy("department", "date")
-                .agg(*[F.avg(p).alias(f"{p}_mean") for p in POLLUTANTS], F.count(F.lit(1)).alias("n_communes"))
-            )
-            write_changes(agg, batch_id, means)
-        batch.unpersist()
-
-    _stream_in_waves(spark, run, "pollutant_daily", data_dir, "received_at", _readings_state, on_batch=after_batch)
+        return rows.groupBy("department", "date").applyInPandasWithState(
+            _department_state_update, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
+        )
+
+    _stream_in_waves(spark, run, "pollutant_daily", data_dir, "received_at", transform)
     cols = ["no2_mean", "o3_mean", "pm10_mean", "n_communes"]
-    return compact(spark, means, run.table("current_means"), ["department", "date"], cols).select("department", "date", *cols)
+    return compact(spark, run.table("changes"), run.table("current_means"), ["department", "date"], cols).select(
+        "department", "date", *cols
+    )
 
 
 def stream_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
