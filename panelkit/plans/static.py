@@ -77,7 +77,7 @@ def energy_pivot(sectors: DataFrame) -> DataFrame:
     A sector present only with nulls gives 0, an absent sector null; totals
     sum the five cells skipping nulls.
     """
-    # Exact repeats are judged on the delivered values, before names are normalised.
+    # Exact repeats are decided on the delivered values, before names are normalised.
     rows = sectors.distinct().select(
         strip_ws("code_commune").alias("code_commune"),
         F.lower(strip_ws("code_grand_secteur")).alias("_sector"),
