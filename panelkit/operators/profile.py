@@ -154,14 +154,23 @@ def fd_histogram(long: DataFrame, group: str = "variable", value: str = "value")
 
 
 def kernel_density(
-    long: DataFrame, points: int = 512, adjust: float = 1.2, group: str = "variable", value: str = "value"
+    long: DataFrame,
+    points: int = 512,
+    adjust: float = 1.2,
+    group: str = "variable",
+    value: str = "value",
+    max_support: int = 200_000,
 ) -> DataFrame:
     """Gaussian kernel density per variable on an even grid of ``points``.
 
     Bandwidth h = adjust * 0.9 * min(sd, IQR/1.34) * n^(-1/5) (sd if that min
-    is 0); grid from min - 3h to max + 3h. Each value contributes to every
-    grid point, so the work is n * points -- linear in n -- and it is summed
-    with a grouped aggregate after a per-row explode of the grid.
+    is 0); grid from min - 3h to max + 3h. Identical values are counted
+    first, and each distinct value is expanded over the grid, so the work is
+    (distinct values) x points. A variable with more than ``max_support``
+    distinct values is first snapped to ``max_support`` equally spaced
+    support points between its min and max (shifting each value by at most
+    half a support step, far below the bandwidth), which bounds the expansion
+    whatever the row count; below that bound the result is exact.
     """
     v = F.col(value)
     vals = long.filter(v.isNotNull())
@@ -183,6 +192,17 @@ def kernel_density(
     )
     # Pre-aggregate identical values so each distinct value is expanded once.
     distinct_vals = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    support = distinct_vals.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
+    wide = [r[group] for r in support.filter(F.col("_d") > max_support).select(group).collect()]
+    if wide:
+        step = (F.col("_max") - F.col("_min")) / F.lit(float(max_support))
+        snapped = F.col("_min") + F.round((v - F.col("_min")) / step) * step
+        rng = stats.select(group, "_min", "_max")
+        coarse = (
+            distinct_vals.filter(F.col(group).isin(wide)).join(rng, group)
+            .groupBy(group, snapped.alias(value)).agg(F.sum("_c").alias("_c"))
+        )
+        distinct_vals = distinct_vals.filter(~F.col(group).isin(wide)).unionByName(coarse)
     expanded = distinct_vals.join(par, group).select(
         group, "_n", "_h", "_lo", "_step", v, "_c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     )

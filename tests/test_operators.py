@@ -276,3 +276,15 @@ def test_gap_carrying_smoothing(spark):
     out = [r["smoothed_v"] for r in smooth_and_lag(df, "ninsee", "date", ["v"], alpha=0.5, gaps="carry").orderBy("date").collect()]
     # s2 = 10; a missing x2 keeps s3 = 10; s4 = 0.5 * 14 + 0.5 * 10.
     assert out == [None, 10.0, 10.0, 12.0]
+
+
+def test_kernel_density_support_snapping(spark):
+    from panelkit.operators.profile import kernel_density
+
+    rng = np.random.default_rng(5)
+    vals = rng.normal(size=3000)
+    long = spark.createDataFrame([("v", float(x)) for x in vals], "variable string, value double")
+    exact = {r["point"]: r["density"] for r in kernel_density(long, points=64).collect()}
+    snapped = {r["point"]: r["density"] for r in kernel_density(long, points=64, max_support=1000).collect()}
+    assert max(abs(exact[k] - snapped[k]) for k in exact) < 1e-3
+    assert len(exact) == 64
