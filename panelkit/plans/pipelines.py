@@ -106,24 +106,48 @@ def _with_land_flag(df: DataFrame) -> DataFrame:
 # --- merged panel -----------------------------------------------------------------
 
 
-def merged_panel(spark: SparkSession, data_dir: str, max_null_fraction: float = 0.2) -> DataFrame:
-    """Daily panel with every static column, sparse columns dropped, then districts repaired.
+def merged_parts(spark: SparkSession, data_dir: str, max_null_fraction: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """The daily panel and the per-commune static block whose columns survive the sparsity rule.
 
-    Null fractions are counted on the unrepaired merge (one aggregation) and
-    decide the kept columns; the repaired static table then fills the
-    districts. The static table has one row per commune, so adaptive
-    execution can broadcast it after measuring it.
+    Null fractions are counted on the unrepaired merge with the panel (one
+    aggregation, so each commune weighs by its number of days) and decide the
+    kept columns; the repaired static table then supplies those columns, with
+    the land flag and sentinel, one row per commune.
     """
     # Both are read several times below: materialise them once and cut their lineage.
     panel = inputs.panel(spark, data_dir).checkpoint()
     raw_static = static_profiles(spark, data_dir, repair_indicators=False).checkpoint()
-    unrepaired = panel.join(_with_land_flag(raw_static), "ninsee", "left")
+    unrepaired = _fill_missing_land(panel.join(_with_land_flag(raw_static), "ninsee", "left"))
     static_cols = [c for c in unrepaired.columns if c not in panel.columns]
     prof = profile.null_profile(unrepaired, static_cols).collect()
     kept = [r["column_name"] for r in prof if (r["pct_missing"] or 0.0) / 100 <= max_null_fraction + 1e-12]
     repaired = repair_children(raw_static, read_table(spark, data_dir, "district_parents"), _additive_static(raw_static))
-    merged = panel.join(_with_land_flag(repaired), "ninsee", "left")
-    return merged.select(*panel.columns, *[c for c in static_cols if c in kept])
+    static = _with_land_flag(repaired).select("ninsee", *[c for c in static_cols if c in kept])
+    return panel, static
+
+
+def merged_panel(spark: SparkSession, data_dir: str, max_null_fraction: float = 0.2) -> DataFrame:
+    """Daily panel with every static column, sparse columns dropped, then districts repaired.
+
+    The static block has one row per commune, so adaptive execution can
+    broadcast it after measuring it.
+    """
+    panel, static = merged_parts(spark, data_dir, max_null_fraction)
+    merged = panel.join(static, "ninsee", "left")
+    # Communes without any static row still carry the land flag and sentinels.
+    return _fill_missing_land(merged).select(*panel.columns, *[c for c in static.columns if c != "ninsee"])
+
+
+def _fill_missing_land(df: DataFrame) -> DataFrame:
+    cols = []
+    for c in df.columns:
+        if c == "land_comp_missing":
+            cols.append(F.coalesce(F.col(c), F.lit(1)).alias(c))
+        elif c in LAND_FILL_COLUMNS:
+            cols.append(F.coalesce(F.col(c), F.lit(LAND_SENTINEL)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
 
 
 def build_merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,10 +173,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     and weather with one- and two-row lags; each commune's first three rows
     are dropped.
     """
-    merged = merged_panel(spark, data_dir).checkpoint()
+    panel, static = merged_parts(spark, data_dir)
     daily_cols = [*POLLUTANTS, *WEATHER_VARIABLES]
-    static_cols = [c for c in merged.columns if c not in KEYS + daily_cols]
-    static = merged.select("ninsee", *static_cols).dropDuplicates(["ninsee"])
+    static_cols = [c for c in static.columns if c != "ninsee"]
+    # The static block is per commune already: keep the panel's communes, no
+    # pass over the commune-day rows is needed to find them.
+    static = _fill_missing_land(panel.select("ninsee").distinct().join(static, "ninsee", "left"))
     static = static.select(
         "ninsee",
         *[F.when(F.col(c) == LAND_SENTINEL, F.lit(None)).otherwise(F.col(c)).alias(c) if c in LAND_FILL_COLUMNS else F.col(c) for c in static_cols],
@@ -170,7 +196,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     static_block = imputed.join(block.select("ninsee", *text_cols), "ninsee") if text_cols else imputed
 
     daily = smooth_and_lag(
-        merged.select(*KEYS, *daily_cols), "ninsee", "date", daily_cols, alpha=0.3, lags=(1, 2), gaps="carry", position="_pos"
+        panel.select(*KEYS, *daily_cols), "ninsee", "date", daily_cols, alpha=0.3, lags=(1, 2), gaps="carry", position="_pos"
     ).filter(F.col("_pos") > 3).drop("_pos")
     feats = daily.select("*", *calendar_dummies("date")).join(static_block, "ninsee", "left")
     return feats
