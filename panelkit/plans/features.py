@@ -16,6 +16,7 @@ from panelkit.operators.transforms import (
     missing_flags as add_missing_flags,
 )
 from panelkit.plans import inputs
+from panelkit.plans.sql_fragments import CLEAN_READINGS_CTE, DAILY_WEATHER_CTE, PANEL_CTE, with_ctes
 from panelkit.plans.static import LAND_SHARES, TRANSPORT_NUMERIC, energy_pivot, land_profile, transport_table
 from panelkit.sources.tables import POLLUTANTS, ROAD_CLASSES, read_table
 
@@ -193,3 +194,123 @@ def row_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     roads = read_table(spark, data_dir, "road_lengths")
     return profile.row_null_profile(roads, "ninsee", ["ninsee", *ROAD_CLASSES])
 
+
+
+_TRANSPORT_CTE = r"""
+r AS (SELECT regexp_replace(ninsee, '^\s+|\s+$', '', 'g') AS ninsee, """ + ", ".join(
+    f"CASE WHEN {c} IS NULL OR regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '' THEN 0.0 "
+    f"ELSE TRY_CAST(replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), ',', '.') AS DOUBLE) END AS {c}"
+    for c in ROAD_CLASSES
+) + r""" FROM road_lengths),
+a AS (SELECT regexp_replace(ninsee, '^\s+|\s+$', '', 'g') AS ninsee, nearest_airport,
+        CASE WHEN isnan(distance_km) THEN NULL ELSE distance_km END AS airport_distance_km FROM airport_distances),
+t AS (SELECT coalesce(r.ninsee, a.ninsee) AS ninsee, """ + ", ".join(f"r.{c}" for c in ROAD_CLASSES) + r""",
+        a.nearest_airport, a.airport_distance_km FROM r FULL OUTER JOIN a ON r.ninsee = a.ninsee)"""
+
+ROW_NULL_PROFILE_SQL = (
+    "SELECT ninsee, 100.0 * ("
+    + " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in ["ninsee", *ROAD_CLASSES])
+    + ") / 7 AS pct_missing FROM road_lengths"
+)
+
+MISSING_FLAGS_SQL = (
+    "WITH " + _TRANSPORT_CTE.strip() + "\nSELECT ninsee, "
+    + ", ".join([*TRANSPORT_NUMERIC, "nearest_airport"])
+    + ", "
+    + ", ".join(f"CAST({c} IS NULL AS INTEGER) AS {c}_was_na" for c in [*TRANSPORT_NUMERIC, "nearest_airport"])
+    + " FROM t"
+)
+
+STANDARDIZE_COLUMNS_SQL = (
+    "WITH " + _TRANSPORT_CTE.strip() + ",\ns AS (SELECT "
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in TRANSPORT_NUMERIC)
+    + " FROM t)\nSELECT ninsee, "
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN s_{c} IS NULL OR s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS z_{c}"
+        for c in TRANSPORT_NUMERIC
+    )
+    + " FROM t, s"
+)
+
+MEDIAN_IMPUTE_SQL = (
+    "WITH " + _TRANSPORT_CTE.strip() + ",\nm AS (SELECT "
+    + ", ".join(f"quantile_cont({c}, 0.5) AS med_{c}" for c in TRANSPORT_NUMERIC)
+    + " FROM t)\nSELECT ninsee, "
+    + ", ".join(f"coalesce({c}, med_{c}) AS {c}" for c in TRANSPORT_NUMERIC)
+    + " FROM t, m"
+)
+
+_LAND_CTE = r"""
+units AS (SELECT DISTINCT ON (identifier) * FROM land_parcels),
+lg AS (
+    SELECT regexp_replace(insee, '^\s+|\s+$', '', 'g') AS ninsee, max(st_areasha) AS area,
+        avg(CASE WHEN hre > 0 THEN hre END) AS mean_height_m,
+        coalesce(sum(bur / 100 * area_m2), 0) AS b, coalesce(sum(ror / 100 * area_m2), 0) AS m,
+        coalesce(sum(bsr / 100 * area_m2), 0) AS s, coalesce(sum(war / 100 * area_m2), 0) AS w,
+        coalesce(sum(ver / 100 * vhr / 100 * area_m2), 0) AS t, coalesce(sum(ver / 100 * (1 - vhr / 100) * area_m2), 0) AS l
+    FROM units GROUP BY 1
+),
+land AS (
+    SELECT ninsee, mean_height_m,
+        CASE WHEN area <> 0 THEN b / area END AS share_built, CASE WHEN area <> 0 THEN m / area END AS share_mineral,
+        CASE WHEN area <> 0 THEN s / area END AS share_soil, CASE WHEN area <> 0 THEN w / area END AS share_water,
+        CASE WHEN area <> 0 THEN t / area END AS share_trees, CASE WHEN area <> 0 THEN l / area END AS share_low_veg
+    FROM lg
+),
+flagged AS (
+    SELECT p.ninsee, p.date, CAST(l.share_built IS NULL AS INTEGER) AS land_comp_missing, """ + ", ".join(
+    f"CASE WHEN l.share_built IS NULL THEN 777.0 ELSE coalesce(l.{c}, 777.0) END AS {c}" for c in LAND_FILL_COLUMNS
+) + r"""
+    FROM panel p LEFT JOIN land l ON p.ninsee = l.ninsee
+)"""
+
+YEO_JOHNSON_APPLY_SQL = (
+    r"""
+WITH units AS (SELECT DISTINCT ON (identifier) * FROM land_parcels),
+lg AS (
+    SELECT regexp_replace(insee, '^\s+|\s+$', '', 'g') AS insee, max(st_areasha) AS commune_area,
+        CAST(coalesce(sum(are), 0) AS DOUBLE) AS built_area_m2, avg(CASE WHEN hre > 0 THEN hre END) AS mean_height_m,
+        CAST(count(identifier) AS DOUBLE) AS n_units
+    FROM units GROUP BY 1
+),
+psi AS (
+    SELECT insee, """
+    + ", ".join(f"CASE WHEN {c} >= 0 THEN ln({c} + 1) ELSE -(power(1 - {c}, 2) - 1) / 2 END AS {c}" for c in YJ_COLUMNS)
+    + r"""
+    FROM lg
+),
+st AS (SELECT """
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in YJ_COLUMNS)
+    + r""" FROM psi)
+SELECT insee, """
+    + ", ".join(f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN NULL ELSE ({c} - m_{c}) / s_{c} END AS yj_{c}" for c in YJ_COLUMNS)
+    + " FROM psi, st"
+)
+
+LAND_GAP_FLAG_FILL_SQL = with_ctes(
+    CLEAN_READINGS_CTE, DAILY_WEATHER_CTE, PANEL_CTE, _LAND_CTE,
+    body="SELECT ninsee, date, land_comp_missing, " + ", ".join(LAND_FILL_COLUMNS) + " FROM flagged",
+)
+
+FLAG_COUNTS_SQL = with_ctes(
+    CLEAN_READINGS_CTE, DAILY_WEATHER_CTE, PANEL_CTE, _LAND_CTE,
+    body="""SELECT CAST(coalesce(sum(land_comp_missing), 0) AS BIGINT) AS n_flagged,
+        CAST(count(*) - coalesce(sum(land_comp_missing), 0) AS BIGINT) AS n_unflagged FROM flagged""",
+)
+
+
+def _sparse_sql() -> str:
+    from panelkit.plans.static import ENERGY_SECTOR_PIVOT_SQL, SECTORS
+
+    cols = [f"nb_sites_{s}" for s in SECTORS] + ["nb_sites_total"] + [f"conso_{s}" for s in SECTORS] + ["conso_total"]
+    parts = [
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, count(*) AS n FROM ep" for c in cols
+    ]
+    union = " UNION ALL ".join(parts)
+    return (
+        f"WITH ep AS ({ENERGY_SECTOR_PIVOT_SQL}), np AS ({union}) "
+        "SELECT column_name, n_missing / n AS null_fraction, n_missing <= 0.2 * n + 1e-9 AS kept FROM np"
+    )
+
+
+DROP_SPARSE_COLUMNS_SQL = _sparse_sql()

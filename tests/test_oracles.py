@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck_for, scale_dir
-from panelkit.plans import forecast, profiling, readings, static, weather
+from panelkit.plans import features, forecast, profiling, readings, static, weather
 
 CASES = {
     "ingest_pollutant_readings": (readings.ingest_pollutant_readings, readings.INGEST_POLLUTANT_READINGS_SQL),
@@ -38,6 +38,14 @@ CASES = {
     "energy_sector_pivot": (static.energy_sector_pivot, static.ENERGY_SECTOR_PIVOT_SQL),
     "transport_profile": (static.transport_profile, static.TRANSPORT_PROFILE_SQL),
     "commune_centroids": (static.commune_centroids, static.COMMUNE_CENTROIDS_SQL),
+    "row_null_profile": (features.row_null_profile, features.ROW_NULL_PROFILE_SQL),
+    "missing_flags": (features.missing_flags, features.MISSING_FLAGS_SQL),
+    "standardize_columns": (features.standardize_columns, features.STANDARDIZE_COLUMNS_SQL),
+    "median_impute": (features.median_impute, features.MEDIAN_IMPUTE_SQL),
+    "yeo_johnson_apply": (features.yeo_johnson_apply, features.YEO_JOHNSON_APPLY_SQL),
+    "land_gap_flag_fill": (features.land_gap_flag_fill, features.LAND_GAP_FLAG_FILL_SQL),
+    "flag_counts": (features.flag_counts, features.FLAG_COUNTS_SQL),
+    "drop_sparse_columns": (features.drop_sparse_columns, features.DROP_SPARSE_COLUMNS_SQL),
 }
 
 
