@@ -255,7 +255,8 @@ def _prepared(spark: SparkSession, data_dir: str):
     split = group_split(feats, "ninsee", TRAIN_FRACTION, SPLIT_SEED)
     rows = feats.join(split, "ninsee").checkpoint()
     features = _design(rows)
-    gaps = [c for c in features if c in {r["column_name"] for r in profile.null_profile(rows, features).collect() if r["n_missing"] > 0}]
+    incomplete = {r["column_name"] for r in profile.null_profile(rows, features).collect() if r["n_missing"] > 0}
+    gaps = [c for c in features if c in incomplete]
     rows = rows.select("*", *[F.col(c).isNull().cast("int").alias(f"{c}_was_na") for c in gaps])
     medians = fit_medians(rows.filter(F.col("split") == "train"), gaps)
     filled = median_impute(rows, gaps, medians)
