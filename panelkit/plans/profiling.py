@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import profile
-from panelkit.operators.ordering import exact_quantiles
 from panelkit.plans import inputs
 from panelkit.plans.sql_fragments import CLEAN_READINGS_CTE, DAILY_WEATHER_CTE, PANEL_CTE, WEATHER_VARS, with_ctes
 from panelkit.sources.tables import POLLUTANTS, WEATHER_VARIABLES
