@@ -6,9 +6,10 @@ could not reach the threshold drops out there; of the rest, only the rarest
 shingles look for partners. Overlaps of a candidate pair are counted range by
 range and summed.
 
-Copies count as one class. Documents that share a rare shingle are compared with the
-smallest of them first; only those that stay apart after that are compared with
-each other, so a large group of near copies never makes all its pairs.
+Copies count as one class. Of the documents that share a rare shingle, all are
+compared with one drawn by chance, another for each shingle. Only those that stay
+apart after that are compared with each other, so a large group of near copies
+never makes all its pairs.
 """
 
 from __future__ import annotations
@@ -23,14 +24,23 @@ from panelkit.llm.components import connected_components
 from panelkit.llm.hashing import flatten, mix, shingle_sets
 from panelkit.session import RunFolder
 
-SEGMENTS = 8
-_SETS = "doc_id long, n long, class long, segment int, shingles array<long>"
+PARITIES = 8
+_SETS = "doc_id long, n long, common long, class long, segment int, shingles array<long>, parity array<long>"
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 512 cells holds an odd number of shingles, as bits of 8 numbers.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    cells = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=64 * PARITIES) & 1
+    return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
 def _sets(packed: DataFrame, words: int, percent: int) -> DataFrame:
     """A row per document (segment -1), with its rarest shingles if it can have a partner; then its segments."""
     ranges = census.range_count(packed, 0.2)
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("class", pa.int64()), ("segment", pa.int32()), ("shingles", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("common", pa.int64()), ("class", pa.int64()), ("segment", pa.int32()), ("shingles", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
 
     def shingles_of(rows: pa.Table) -> list[np.ndarray]:
         return shingle_sets(*flatten(rows.column("text")), words)
@@ -50,13 +60,13 @@ def _sets(packed: DataFrame, words: int, percent: int) -> DataFrame:
             common, n = own[shared[at]], len(own)
             need = -(-percent * n // 100)
             if not n or len(common) < need:
-                out.append((doc_id, n, None, -1, None))
+                out.append((doc_id, n, len(common), None, -1, None, None))
                 continue
             kind = int(mix(own).sum(dtype=np.uint64).astype(np.int64))
             seldom = common[np.lexsort((common, packs[at][shared[at]]))]
-            out.append((doc_id, n, kind, -1, seldom[: len(common) - need + 1].view(np.int64)))
-            part = (common >> np.uint64(61)).astype(int)
-            out += [(doc_id, n, kind, k, common[part == k].view(np.int64)) for k in np.unique(part).tolist()]
+            out.append((doc_id, n, len(common), kind, -1, seldom[: len(common) - need + 1].view(np.int64), parity(own)))
+            part = (common >> np.uint64(62)).astype(int)
+            out += [(doc_id, n, len(common), kind, k, common[part == k].view(np.int64), None) for k in np.unique(part).tolist()]
         return census.table(out, schema)
 
     replies = census.compare(packed.groupBy("pack").applyInArrow(send, census.MESSAGE), {0: 4})
@@ -93,23 +103,28 @@ def near_duplicates(docs: DataFrame, text: str = "text", words: int = 5, percent
     sets.write.parquet(folder.table("classes"))
     sets = spark.read.parquet(folder.table("classes"))
 
-    seekers = sets.where("segment = -1").select("doc_id", "n", F.explode("shingles").alias("shingle"))
-    near = F.expr(f"100 * least(na, nb) >= {int(percent)} * greatest(na, nb)")
-    leaders = seekers.groupBy("shingle").agg(F.min(F.struct("doc_id", "n")).alias("l"), F.count("*").alias("many")).where("many > 1")
-    buckets = seekers.join(leaders, "shingle").select("shingle", "doc_id", "n", "l")
+    size = F.struct("n", "common", (F.col("common") - F.col("place")).alias("left"), *[F.col("parity")[k].alias(f"p{k}") for k in range(PARITIES)])
+    seekers = (sets.where("segment = -1").select("doc_id", "n", "common", "parity", F.posexplode("shingles").alias("place", "shingle"))
+               .select("doc_id", "shingle", size.alias("size")))
+    # at the first shingle that two sets share, both need enough shared ones from there on
+    near = (f"{100 + percent} * least(sa.{{}}, sb.{{}}) >= {percent} * (sa.n + sb.n) and {100 + percent} * (sa.n + sb.n - ("
+            + " + ".join(f"bit_count(sa.p{k} ^ sb.p{k})" for k in range(PARITIES)) + f")) >= {2 * percent} * (sa.n + sb.n)")
+    by_chance = F.struct(F.xxhash64("doc_id", "shingle").alias("draw"), "doc_id", "size")
+    leaders = seekers.groupBy("shingle").agg(F.min(by_chance).alias("l"), F.count("*").alias("many")).where("many > 1")
+    buckets = seekers.join(leaders, "shingle").select("shingle", "doc_id", "size", "l")
     buckets.write.parquet(folder.table("buckets"))
     buckets = spark.read.parquet(folder.table("buckets"))
-    pairs = buckets.select(F.col("l.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("l.n").alias("na"), F.col("n").alias("nb")).where("a <> b").where(near).select("a", "b").distinct()
+    pairs = buckets.select(F.col("l.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("l.size").alias("sa"), F.col("size").alias("sb")).where("a <> b").where(near.format("common", "common")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     _linked(pairs, sets, percent).write.parquet(folder.table("links-0"))
     links = spark.read.parquet(folder.table("links-0"))
 
     found = connected_components(links, folder, "first")
     apart = (buckets.join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-             .select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("of")))
+             .select("shingle", "doc_id", "size", F.coalesce("component", "doc_id").alias("of")))
     mixed = apart.groupBy("shingle").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("shingle")
     apart = apart.join(mixed, "shingle", "left_semi")
-    one, two = (apart.select("shingle", F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"), F.col("of").alias(f"of_{x}")) for x in "ab")
-    rest = one.join(two, "shingle").where("a < b and of_a <> of_b").where(near).select("a", "b").distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    one, two = (apart.select("shingle", F.col("doc_id").alias(x), F.col("size").alias(f"s{x}"), F.col("of").alias(f"of_{x}")) for x in "ab")
+    rest = one.join(two, "shingle").where("a < b and of_a <> of_b").where(near.format("left", "left")).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
     _linked(rest, sets, percent).write.parquet(folder.table("links-1"))
     every_link = links.unionByName(spark.read.parquet(folder.table("links-1"))).unionByName(copies.where("a <> b"))
     members = connected_components(every_link, folder, "all")
