@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import jaccard, language, toxicity, urls
+from panelkit.llm import jaccard, language, repeats, toxicity, urls
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -44,3 +44,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that links of 80 % shingle similarity connect."""
     return jaccard.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents have too."""
+    return repeats.repeated_spans(read(spark, data_dir, "documents"))
