@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import jaccard, language, repeats, toxicity, urls
+from panelkit.llm import decontaminate, jaccard, language, mixing, repeats, toxicity, urls
+
+#: Weights of documents of low (0) and high (1) quality in a training corpus.
+QUALITY_WEIGHTS = {0: 0.08, 1: 0.92}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -49,3 +52,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that earlier documents have too."""
     return repeats.repeated_spans(read(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, and where."""
+    return decontaminate.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(text, label) of all documents whose quality is labelled."""
+    return read(spark, data_dir, "documents").join(read(spark, data_dir, "labels"), "doc_id").select("text", F.col("quality").alias("label"))
+
+
+def quality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often training should see each document for the weights of high and low quality."""
+    mixed = mixing.mix_domains(read(spark, data_dir, "documents").select("doc_id", "text"), quality_labels(spark, data_dir), QUALITY_WEIGHTS)
+    return mixed.drop("text")
