@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontaminate, jaccard, language, mixing, repeats, toxicity, urls
+from panelkit.llm import decontaminate, jaccard, language, mixing, neighbours, repeats, toxicity, urls
 
 #: Weights of documents of low (0) and high (1) quality in a training corpus.
 QUALITY_WEIGHTS = {0: 0.08, 1: 0.92}
@@ -68,3 +68,9 @@ def quality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often training should see each document for the weights of high and low quality."""
     mixed = mixing.mix_domains(read(spark, data_dir, "documents").select("doc_id", "text"), quality_labels(spark, data_dir), QUALITY_WEIGHTS)
     return mixed.drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
