@@ -8,6 +8,7 @@ folder, so no job ever removes or overwrites data that an earlier run left.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -51,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not (master == "local" or master.startswith("local[")):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="panelkit-")
     spark.conf.set(CHECKPOINT_KEY, root)
@@ -72,3 +73,16 @@ class RunFolder:
 
     def table(self, name: str) -> str:
         return f"{self.path}/{name}"
+
+    def release(self, *names: str) -> None:
+        """Delete tables of this run that nothing reads any more.
+
+        Spark keeps the shuffle files of finished queries until the driver's JVM
+        collects garbage, which may take long on an idle driver, so ask for that too.
+        """
+        jvm = self.spark.sparkContext._jvm
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self.table(name))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        gc.collect()
+        jvm.System.gc()
