@@ -33,4 +33,6 @@ def connected_components(links: DataFrame, folder: RunFolder, name: str = "compo
         least = large.groupBy("v").agg(F.min("u").alias("m"))
         small = large.join(least, "v").where("u <> m").select(F.col("u").alias("v"), F.col("m").alias("u"))
         edges = small.unionByName(least.select("v", F.col("m").alias("u"))).distinct()
+        if step:
+            folder.release(f"{name}-{step - 1}")
         before, step = now, step + 1

@@ -95,6 +95,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", words: int = 5, percent
     spark = docs.sparkSession
     packed = census.pack_documents(docs, folder, text)
     _sets(packed, words, percent).write.parquet(folder.table("sets"))
+    folder.release("packs")
     every = spark.read.parquet(folder.table("sets"))
     heads = every.where("segment = -1")
     classes = heads.where("class is not null").groupBy("class", "n").agg(F.min("doc_id").alias("first"))
@@ -128,6 +129,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", words: int = 5, percent
     _linked(rest, sets, percent).write.parquet(folder.table("links-1"))
     every_link = links.unionByName(spark.read.parquet(folder.table("links-1"))).unionByName(copies.where("a <> b"))
     members = connected_components(every_link, folder, "all")
-    return (heads.join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select(F.expr(f"nullif(doc_id, {(1 << 63) - 1}L)").alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.expr(f"nullif(coalesce(component, doc_id), {(1 << 63) - 1}L)").alias("component_id")))
+    (heads.join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+     .select(F.expr(f"nullif(doc_id, {(1 << 63) - 1}L)").alias("doc_id"), F.col("n").alias("n_shingles"),
+             F.expr(f"nullif(coalesce(component, doc_id), {(1 << 63) - 1}L)").alias("component_id"))
+     .write.parquet(folder.table("groups")))
+    folder.release("sets", "classes", "buckets", "links-0", "links-1")
+    return spark.read.parquet(folder.table("groups"))

@@ -154,9 +154,11 @@ def repeated_spans(docs: DataFrame, text: str = "text", keep_text: bool = False)
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * keep_text
     spark, by_pack = docs.sparkSession, packed.groupBy("pack")
     census.compare(by_pack.applyInArrow(first, census.MESSAGE), WIDTHS).write.parquet(folder.table("sampled"))
+    folder.release()
     replies = spark.read.parquet(folder.table("sampled"))
-    suffixes = census.compare(by_pack.cogroup(replies.groupBy("pack")).applyInArrow(second, census.MESSAGE), WIDTHS)
-    every = replies.unionByName(suffixes)
+    census.compare(by_pack.cogroup(replies.groupBy("pack")).applyInArrow(second, census.MESSAGE), WIDTHS).write.parquet(folder.table("suffixes"))
+    folder.release()
+    every = replies.unionByName(spark.read.parquet(folder.table("suffixes")))
     return by_pack.cogroup(every.groupBy("pack")).applyInArrow(third, result).withColumn("doc_id", F.expr(f"nullif(doc_id, {(1 << 63) - 1}L)"))
 
 
