@@ -24,8 +24,7 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose toxicity score is 0.5 or more."""
-    labels = jobs.read(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(jobs.labelled(docs, jobs.read(spark, data_dir, "labels"), "toxic", toxicity.TRAINING_DOCUMENTS))
     return toxicity.weights(docs.withColumn("full", F.col("text")), model).where("score < 0.5").withColumn("text", F.col("full")).select(*COLUMNS)
 
 

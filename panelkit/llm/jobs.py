@@ -20,6 +20,19 @@ def _remainder(divisor: int) -> F.Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor)), F.lit(-1))
 
 
+def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """(text, ``label``) of about ``most`` documents of each label at most, drawn by a hash of the doc_id.
+
+    The draw comes before the texts are read, so what is broadcast has a fixed bound
+    and no text is shuffled. Twice as many as a fit takes are drawn, as some labels have no text.
+    """
+    known = labels.select("doc_id", label).where(F.col(label).isNotNull())
+    sizes = known.groupBy(label).agg(F.count("*").alias("many"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) * F.col("many") < 2 * most * (1 << 20)
+    some = known.join(F.broadcast(sizes), label).where(draw).select("doc_id", label)
+    return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", label)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules, else by words of spam hosts."""
     judged = urls.filter_urls(read(spark, data_dir, "pages").select("page_id", "url"), urls.SITE_RULES + urls.SPAM_RULES)
@@ -31,7 +44,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; labels of a fifth of the documents are held out of fitting."""
     docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = _remainder(5) == 0
-    model = toxicity.fit(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit(labelled(docs.where(~held_out), labels, "toxic", toxicity.TRAINING_DOCUMENTS))
     scored = toxicity.weights(docs.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -60,8 +73,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(text, label) of all documents whose quality is labelled."""
-    return read(spark, data_dir, "documents").join(read(spark, data_dir, "labels"), "doc_id").select("text", F.col("quality").alias("label"))
+    """(text, label) of documents whose quality is labelled."""
+    return labelled(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), "quality", mixing.TRAINING_DOCUMENTS).withColumnRenamed("quality", "label")
 
 
 def quality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
