@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelkit.session import RunFolder
 
-PACK_BYTES = 4_000_000
+PACK_BYTES = 2_000_000
 PACK_ROWS = 60_000
 MESSAGE = "range int, pack long, kind int, names binary, owners binary"
 REPLY = "pack long, kind int, range int, answer binary"
