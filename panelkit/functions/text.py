@@ -14,7 +14,8 @@ REGION_DEPARTMENTS = ["75", "77", "78", "91", "92", "93", "94", "95"]
 # Text tokens the indicator exports use for a missing value (besides empty text).
 NULL_TOKENS = ["N/A - résultat non disponible", "N/A - division par 0", "s", "nd"]
 
-_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_DMY = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_DECIMAL = r"\A[+-]?(\d+[.,]?\d*|[.,]\d+)\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -47,8 +48,9 @@ def parse_dmy_date(c: str | Column) -> Column:
 
 
 def parse_decimal_comma(c: str | Column) -> Column:
-    """Read ``12,50`` (or ``12.50``) as a double; text that is not a number is null."""
-    return F.translate(strip_ws(c), ",", ".").try_cast("double")
+    """Read ``12,50`` (or ``12.50``) as a double; text that is not a plain decimal number is null."""
+    text = strip_ws(c)
+    return F.when(text.rlike(_DECIMAL), F.translate(text, ",", ".").try_cast("double"))
 
 
 def null_if_token(c: str | Column, tokens=NULL_TOKENS) -> Column:

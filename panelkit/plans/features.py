@@ -100,7 +100,7 @@ def iterative_impute_mice(spark: SparkSession, data_dir: str, sample: int = 1000
 
 
 def validate_imputer(
-    spark: SparkSession, data_dir: str, mask_fraction: float = 0.1, sample: int = 10000, seed: int = 7
+    spark: SparkSession, data_dir: str, mask_fraction: float = 0.1, seed: int = 7
 ) -> DataFrame:
     """Hide a tenth of each pollutant's known panel values, impute, and score the refill.
 
@@ -121,8 +121,7 @@ def validate_imputer(
         *[F.col(p).alias(f"{p}_true") for p in POLLUTANTS],
         *[hidden[p].alias(f"{p}_hidden") for p in POLLUTANTS],
     )
-    fit_rows = sample_n(masked.select("ninsee", "date", *POLLUTANTS), ["ninsee", "date"], sample, seed)
-    model = fit_chained(fit_rows, POLLUTANTS)
+    model = fit_chained(masked.select("ninsee", "date", *POLLUTANTS), POLLUTANTS)
     filled = apply_chained(masked, model)
     parts = [
         filled.filter(F.col(f"{p}_hidden")).select(F.lit(p).alias("column"), F.col(f"{p}_true").alias("y"), F.col(p).alias("yhat"))
@@ -135,7 +134,7 @@ def validate_imputer(
     g = scored.groupBy("column").agg(
         F.count(F.lit(1)).alias("points"),
         F.sqrt(F.avg(err * err)).alias("_rmse"),
-        (F.lit(1.0) - F.sum(err * err) / (F.var_pop("y") * F.count(F.lit(1)))).alias("_r2"),
+        F.when(F.var_pop("y") > 0, F.lit(1.0) - F.sum(err * err) / (F.var_pop("y") * F.count(F.lit(1)))).alias("_r2"),
     )
     ok = F.col("points") > 5
     per = g.select("column", F.when(ok, F.col("_rmse")).alias("rmse"), F.when(ok, F.col("_r2")).alias("r2"), "points")

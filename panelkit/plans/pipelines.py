@@ -70,8 +70,8 @@ def build_static_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_children(static: DataFrame, parents: DataFrame, additive: list[str]) -> DataFrame:
     """Wide form of parent inheritance: a child's null cells take the parent's values,
-    additive columns divided by the parent's number of children. Children absent
-    from ``static`` get a row."""
+    additive columns, which become doubles, divided by the parent's number of children.
+    Children absent from ``static`` get a row."""
     links = parents.select(F.col("child_insee").alias("ninsee"), F.col("parent_insee").alias("_parent")).distinct()
     kids = links.groupBy("_parent").agg(F.count(F.lit(1)).alias("_kids"))
     value_cols = [c for c in static.columns if c != "ninsee"]
@@ -80,9 +80,9 @@ def repair_children(static: DataFrame, parents: DataFrame, additive: list[str])
     merged = static.join(children, "ninsee", "full")
     out = []
     for c in value_cols:
-        numeric = isinstance(static.schema[c].dataType, T.NumericType)
-        pv = F.col(f"_p_{c}") / F.col("_kids") if (c in additive and numeric) else F.col(f"_p_{c}")
-        out.append(F.coalesce(F.col(c), pv.cast(static.schema[c].dataType)).alias(c))
+        shared = c in additive and isinstance(static.schema[c].dataType, T.NumericType)
+        own, inherited = F.col(c), F.col(f"_p_{c}")
+        out.append((F.coalesce(own.cast("double"), inherited.cast("double") / F.col("_kids")) if shared else F.coalesce(own, inherited)).alias(c))
     return merged.select("ninsee", *out)
 
 
@@ -223,6 +223,13 @@ def export_feature_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).csv(run.table("features_csv"), header=True, sep=",")
 
 
+def _plain_decimal(c: str) -> F.Column:
+    """A number as text without an exponent."""
+    text = F.col(c).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,16)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def export_decimal_comma_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the energy profile with ';' separators and ',' decimals for spreadsheet users.
 
@@ -232,7 +239,7 @@ def export_decimal_comma_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     run = RunFolder(spark, "export_decimal_comma_csv")
     table = energy_pivot(read_table(spark, data_dir, "energy_sectors"))
     numeric = [c for c in table.columns if isinstance(table.schema[c].dataType, T.NumericType)]
-    text = table.select(*[F.translate(F.col(c).cast("string"), ".", ",").alias(c) if c in numeric else F.col(c) for c in table.columns])
+    text = table.select(*[F.translate(_plain_decimal(c), ".", ",").alias(c) if c in numeric else F.col(c) for c in table.columns])
     text.write.csv(run.table("energy_profile_csv"), header=True, sep=";")
     back = spark.read.csv(run.table("energy_profile_csv"), header=True, sep=";", inferSchema=False)
     return back.select(
@@ -375,7 +382,7 @@ def save_and_reload_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(in_parallel(one, POLLUTANTS), "target string, n_features int, n_rescored bigint, max_abs_diff double, rescored_rmse double")
 
 
-def split_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather features ranked by how many splits use them in boosted models per pollutant."""
     from panelkit.plans.modeling import _holdout_design
 
@@ -391,7 +398,7 @@ def split_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     from pyspark.sql import Window
 
     w = Window.partitionBy("target").orderBy(F.col("n_splits").desc(), F.col("feature"))
-    return table.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select("target", "rank", "feature", "n_splits")
+    return table.withColumn("rank", F.row_number().over(w)).select("target", "rank", "feature", "n_splits")
 
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,9 +170,10 @@ def indicator_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def triage_indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each (export kind, variable) complete (0% missing), impute (< 15%) or drop (>= 15%)."""
     rows = indicators(spark, data_dir)
-    g = rows.groupBy("export_kind", "variable").agg(
-        (F.count_if(F.col("value").isNull()) * 100.0 / F.count(F.lit(1))).alias("pct_missing")
-    )
+    # files of one kind may have different headers; a record without the column lacks the value too
+    records = rows.groupBy("export_kind").agg(F.count_distinct("ninsee").alias("records"))
+    present = rows.groupBy("export_kind", "variable").agg(F.count_distinct(F.when(F.col("value").isNotNull(), F.col("ninsee"))).alias("present"))
+    g = present.join(F.broadcast(records), "export_kind").withColumn("pct_missing", (F.col("records") - F.col("present")) * 100.0 / F.col("records"))
     label = F.when(F.col("pct_missing") == 0, "complete").when(F.col("pct_missing") < 15, "impute").otherwise("drop")
     return g.select("export_kind", "variable", "pct_missing", label.alias("label"))
 

@@ -33,28 +33,14 @@ def _stream_in_waves(spark, run, table, data_dir, order, transform, on_batch=Non
         )
 
 
-def _readings_state(stream: DataFrame, late_days: int | None = None) -> DataFrame:
-    rows = accepted_rows(stream)
-    if late_days is not None:
-        # Bounded state: keys whose day is more than late_days behind the newest
-        # day seen are finalised and evicted; later readings for them are dropped.
-        rows = rows.withColumn("_day_ts", F.col("date").cast("timestamp")).withWatermark("_day_ts", f"{int(late_days)} days")
-        agg = rows.groupBy("ninsee", "date", "_day_ts").agg(F.max(F.struct("received_at", "no2", "o3", "pm10")).alias("cur"))
-        return agg.select("ninsee", "date", *[F.col(f"cur.{c}").alias(c) for c in ("no2", "o3", "pm10", "received_at")])
-    return current_readings(rows)
-
-
-def stream_pollutant_latest(spark: SparkSession, data_dir: str, late_days: int | None = None) -> DataFrame:
+def stream_pollutant_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reading per commune and day, maintained while rows stream in received order.
 
-    Invalid rows are dropped. By default no reading is discarded for lateness:
-    the state keeps one entry per key (in the RocksDB store). ``late_days``
-    bounds the state with a watermark on the reading's day instead, for feeds
-    whose lateness is known to be bounded. The sink is upserted per
-    micro-batch and survives a stop and restart.
+    Invalid rows are dropped; no reading is discarded for lateness, so the state keeps
+    one entry per key (in the RocksDB store). The sink is upserted per micro-batch and survives a stop and restart.
     """
     run = RunFolder(spark, "stream_pollutant_latest")
-    _stream_in_waves(spark, run, "pollutant_daily", data_dir, "received_at", lambda s: _readings_state(s, late_days))
+    _stream_in_waves(spark, run, "pollutant_daily", data_dir, "received_at", lambda s: current_readings(accepted_rows(s)))
     keys = ["ninsee", "date"]
     return compact(spark, run.table("changes"), run.table("current"), keys, READING_VALUES).select(*READING_COLUMNS)
 

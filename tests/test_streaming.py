@@ -20,9 +20,3 @@ def test_stream_equals_batch(spark, name):
     job, sql = CASES[name]
     data_dir = scale_dir("odd")
     assert_same(job(spark, data_dir), duck_for(data_dir), sql)
-
-
-def test_stream_with_generous_watermark_equals_batch(spark):
-    data_dir = scale_dir("odd")
-    out = jobs.stream_pollutant_latest(spark, data_dir, late_days=400)
-    assert_same(out, duck_for(data_dir), readings.UPSERT_POLLUTANT_CORRECTIONS_SQL)
