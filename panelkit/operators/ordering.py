@@ -88,31 +88,22 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linear-interpolation quantiles (position p*(n-1), 0-based) per group.
 
-    Sort-based, so memory does not grow with the number of distinct values:
-    rows are numbered in (group, value) order, and only the two order
-    statistics around each requested position are kept.
+    Rows are counted per distinct value first, so a value that most rows share is
+    one row from then on. Running totals of the counts in (group, value) order say
+    which positions a value takes. Groups are variables, few enough to broadcast.
     Returns ``(group, prob, quantile)``.
     """
-    vals = long_df.select(group, value).filter(F.col(value).isNotNull())
-    pos = with_global_position(vals, [group, value], name="_pos")
-    bounds = pos.groupBy(group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    prob_list = F.array(*[F.lit(float(p)) for p in probs])
-    targets = bounds.select(group, "_first", "_n", F.explode(prob_list).alias("prob")).select(
-        group,
-        "prob",
-        "_first",
-        (F.col("prob") * (F.col("_n") - 1)).alias("_h"),
-    ).select(
-        group,
-        "prob",
-        "_h",
-        (F.col("_first") + F.floor("_h")).cast("long").alias("_lo"),
-        (F.col("_first") + F.ceil("_h")).cast("long").alias("_hi"),
+    counts = long_df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).cast("double").alias("_count"))
+    upto = with_global_position(counts, [group, value], name="_place", sums=["_count"])
+    bounds = upto.groupBy(group).agg(F.min(F.col("cum__count") - F.col("_count")).alias("_before"), F.sum("_count").alias("_n"))
+    targets = bounds.select(group, "_before", "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob")).select(
+        group, "prob", "_before", (F.col("prob") * (F.col("_n") - 1)).alias("_at")
     )
-    lo = pos.select(F.col("_pos").alias("_lo"), F.col(value).alias("_vlo"))
-    hi = pos.select(F.col("_pos").alias("_hi"), F.col(value).alias("_vhi"))
-    joined = targets.join(lo, "_lo").join(hi, "_hi")
-    frac = F.col("_h") - F.floor("_h")
-    return joined.select(
-        group, "prob", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("quantile")
+    # The value at a position is the smallest one whose running total exceeds it.
+    reached = F.col("cum__count") - F.col("_before")
+    found = upto.join(F.broadcast(targets), group).groupBy(group, "prob", "_at").agg(
+        F.min(F.when(reached > F.floor("_at"), F.col(value))).alias("_low"),
+        F.min(F.when(reached > F.ceil("_at"), F.col(value))).alias("_high"),
     )
+    frac = F.col("_at") - F.floor("_at")
+    return found.select(group, "prob", (F.col("_low") + frac * (F.col("_high") - F.col("_low"))).alias("quantile"))

@@ -8,8 +8,10 @@ grouped aggregation rather than one job per column.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,7 +109,7 @@ def fixed_histogram(long: DataFrame, bins: int = 30, group: str = "variable", va
 
     Bin b is [lo, hi) except the last, which includes the max; with min = max
     every value falls in bin 1. The per-variable (min, max) table has one row
-    per variable and is joined back, then values are counted by bin.
+    per variable and is broadcast, then values are counted by bin.
     """
     v = F.col(value)
     vals = long.filter(v.isNotNull())
@@ -116,7 +118,7 @@ def fixed_histogram(long: DataFrame, bins: int = 30, group: str = "variable", va
     idx = F.when(F.col("_max") == F.col("_min"), F.lit(1)).otherwise(
         F.least(F.lit(bins), F.floor((v - F.col("_min")) / width).cast("int") + 1)
     )
-    counts = vals.join(rng, group).groupBy(group, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = vals.join(F.broadcast(rng), group).groupBy(group, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select(group, "_min", "_max", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, [group, "bin"], "left")
     lo = F.col("_min") + (F.col("bin") - 1) * width
@@ -144,7 +146,7 @@ def fd_histogram(long: DataFrame, group: str = "variable", value: str = "value")
         group, "_n", F.when(w0 > 0, w0).when(w1 > 0, w1).otherwise(F.lit(1.0)).alias("_w")
     )
     k = F.ceil(v / F.col("_w") - 0.5)
-    counted = vals.join(width, group).groupBy(group, "_n", "_w", k.alias("_k")).agg(F.count(F.lit(1)).alias("count"))
+    counted = vals.join(F.broadcast(width), group).groupBy(group, "_n", "_w", k.alias("_k")).agg(F.count(F.lit(1)).alias("count"))
     return counted.select(
         group,
         (F.col("_k") * F.col("_w")).alias("center"),
@@ -153,24 +155,35 @@ def fd_histogram(long: DataFrame, group: str = "variable", value: str = "value")
     )
 
 
+def _kernel_sums(curves: dict[str, tuple[float, float, float]], points: int):
+    """Per task, the summed kernels of its values at every grid point, as one row per variable and point."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for name, rows in batch.groupby("variable"):
+                lo, step, h = curves[name]
+                into = sums.setdefault(name, np.zeros(points))
+                x, n = rows["value"].to_numpy(), rows["n"].to_numpy()
+                for at in range(0, len(x), 2048):
+                    z = (lo + step * np.arange(points)[:, None] - x[at : at + 2048]) / h
+                    into += np.exp(-0.5 * z * z) @ n[at : at + 2048]
+        for name, total in sums.items():
+            yield pd.DataFrame({"variable": name, "point": np.arange(points, dtype=np.int32), "total": total})
+
+    return add
+
+
 def kernel_density(
-    long: DataFrame,
-    points: int = 512,
-    adjust: float = 1.2,
-    group: str = "variable",
-    value: str = "value",
-    max_support: int = 200_000,
+    long: DataFrame, points: int = 512, adjust: float = 1.2, group: str = "variable", value: str = "value"
 ) -> DataFrame:
     """Gaussian kernel density per variable on an even grid of ``points``.
 
     Bandwidth h = adjust * 0.9 * min(sd, IQR/1.34) * n^(-1/5) (sd if that min
-    is 0); grid from min - 3h to max + 3h. Identical values are counted
-    first, and each distinct value is expanded over the grid, so the work is
-    (distinct values) x points. A variable with more than ``max_support``
-    distinct values is first snapped to ``max_support`` equally spaced
-    support points between its min and max (shifting each value by at most
-    half a support step, far below the bandwidth), which bounds the expansion
-    whatever the row count; below that bound the result is exact.
+    is 0); grid from min - 3h to max + 3h. Equal values are counted first. Each
+    task adds the kernels of its values up to one vector per variable, and only
+    those vectors are shuffled. A variable without spread (one value, or all
+    equal) has no bandwidth and no rows.
     """
     v = F.col(value)
     vals = long.filter(v.isNotNull())
@@ -178,43 +191,24 @@ def kernel_density(
         F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"), F.stddev_samp(v).alias("_sd")
     )
     q = exact_quantiles(vals, group, value, [0.25, 0.75])
-    iqr = q.groupBy(group).agg(
-        (F.max(F.when(F.col("prob") == 0.75, F.col("quantile"))) - F.max(F.when(F.col("prob") == 0.25, F.col("quantile")))).alias("_iqr")
-    )
+    iqr = q.groupBy(group).agg((F.max("quantile") - F.min("quantile")).alias("_iqr"))
     m = F.least(F.col("_sd"), F.col("_iqr") / 1.34)
-    spread = F.when(m > 0, m).otherwise(F.col("_sd"))
-    h = F.lit(adjust * 0.9) * spread * F.pow(F.col("_n"), -0.2)
-    par = stats.join(iqr, group).select(group, "_n", "_min", "_max", h.alias("_h"))
-    par = par.select(
-        "*",
-        (F.col("_min") - 3 * F.col("_h")).alias("_lo"),
-        ((F.col("_max") - F.col("_min") + 6 * F.col("_h")) / (points - 1)).alias("_step"),
+    h = F.lit(adjust * 0.9) * F.when(m > 0, m).otherwise(F.col("_sd")) * F.pow(F.col("_n"), -0.2)
+    # One row per variable.
+    known = stats.join(iqr, group).filter("_max > _min").select(group, "_n", "_min", "_max", h.alias("_h")).collect()
+    curves = {
+        r[group]: (r["_min"] - 3 * r["_h"], (r["_max"] - r["_min"] + 6 * r["_h"]) / (points - 1), r["_h"]) for r in known
+    }
+    counts = vals.filter(F.col(group).isin(list(curves))).groupBy(F.col(group).alias("variable"), v.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    sums = counts.mapInPandas(_kernel_sums(curves, points), "variable string, point int, total double").groupBy("variable", "point").agg(F.sum("total").alias("total"))
+    grid = long.sparkSession.createDataFrame(
+        [(r[group], *curves[r[group]], r["_n"]) for r in known], "variable string, lo double, step double, h double, n long"
     )
-    # Pre-aggregate identical values so each distinct value is expanded once.
-    distinct_vals = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    support = distinct_vals.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
-    wide = [r[group] for r in support.filter(F.col("_d") > max_support).select(group).collect()]
-    if wide:
-        step = (F.col("_max") - F.col("_min")) / F.lit(float(max_support))
-        snapped = F.col("_min") + F.round((v - F.col("_min")) / step) * step
-        rng = stats.select(group, "_min", "_max")
-        coarse = (
-            distinct_vals.filter(F.col(group).isin(wide)).join(rng, group)
-            .groupBy(group, snapped.alias(value)).agg(F.sum("_c").alias("_c"))
-        )
-        distinct_vals = distinct_vals.filter(~F.col(group).isin(wide)).unionByName(coarse)
-    expanded = distinct_vals.join(par, group).select(
-        group, "_n", "_h", "_lo", "_step", v, "_c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
-    x = F.col("_lo") + F.col("point") * F.col("_step")
-    z = (x - v) / F.col("_h")
-    kern = F.col("_c") * F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-    dens = expanded.groupBy(group, "point", "_n", "_h", "_lo", "_step").agg(F.sum(kern).alias("_k"))
-    return dens.select(
-        group,
-        F.col("point").cast("int").alias("point"),
-        (F.col("_lo") + F.col("point") * F.col("_step")).alias("x"),
-        (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density"),
+    return sums.join(F.broadcast(grid), "variable").select(
+        F.col("variable").alias(group),
+        "point",
+        (F.col("lo") + F.col("point") * F.col("step")).alias("x"),
+        (F.col("total") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"),
     )
 
 
@@ -256,7 +250,7 @@ def hexbin_counts(df: DataFrame, x: str, ys: Sequence[str], bins: int = 60) -> D
     )
     sx = F.greatest((F.col("_x1") - F.col("_x0")) / bins, F.lit(1e-12))
     sy = F.greatest((F.col("_y1") - F.col("_y0")) / (bins * math.sqrt(3)), F.lit(1e-12))
-    j = long.join(rng, "feature").select("feature", "_x0", "_y0", ((F.col("fx") - F.col("_x0")) / sx).alias("u"), ((F.col("fy") - F.col("_y0")) / sy).alias("v"), sx.alias("_sx"), sy.alias("_sy"))
+    j = long.join(F.broadcast(rng), "feature").select("feature", "_x0", "_y0", ((F.col("fx") - F.col("_x0")) / sx).alias("u"), ((F.col("fy") - F.col("_y0")) / sy).alias("v"), sx.alias("_sx"), sy.alias("_sy"))
     i1, j1 = F.round("u"), F.round("v")
     i2, j2 = F.floor("u") + 0.5, F.floor("v") + 0.5
     d1 = (F.col("u") - i1) ** 2 + 3 * (F.col("v") - j1) ** 2

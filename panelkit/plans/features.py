@@ -77,9 +77,8 @@ def knn_impute_static(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def knn_impute_blocked(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Nearest-neighbour imputation with donors restricted to the same department.
 
-    For inputs too large for all pairs: each department is imputed by its own
-    grouped task. Results equal the exact method when a commune's nearest
-    donors lie in its department.
+    Compares far fewer pairs than the exact method, and gives the same results
+    when a commune's nearest donors lie in its department.
     """
     t = _transport(spark, data_dir).select("ninsee", *TRANSPORT_NUMERIC)
     t = t.withColumn("department", F.substring("ninsee", 1, 2))

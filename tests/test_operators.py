@@ -16,7 +16,7 @@ from panelkit.functions.text import parse_dmy_date
 from panelkit.operators import diagnostics as diag
 from panelkit.operators.encoding import replace_rare_values, target_encoding_table
 from panelkit.operators.geo import polygon_centroids
-from panelkit.operators.impute import _knn_fill, fit_medians, knn_impute
+from panelkit.operators.impute import fit_medians, knn_impute
 from panelkit.operators.ordering import exact_quantiles, with_global_position
 from panelkit.operators.sampling import group_kfold, group_split, sample_n
 from panelkit.operators.timeseries import _best_weights, _grid_sse, fit_smoothing_weights, smooth_and_lag
@@ -166,7 +166,6 @@ def test_centroid_of_l_shape(spark):
 
 
 def test_knn_impute_against_brute_force(spark):
-    assert _knn_fill(np.array([[np.nan, 0.0]]), np.array(["r"]), np.array([[10.0, 1.0], [40.0, 2.0]]), np.array(["a", "b"]), np.array([25.0, 1.5]), 10)[0, 0] == pytest.approx(20.0)
     rng = np.random.default_rng(1)
     x = rng.normal(size=(30, 3))
     x[rng.random((30, 3)) < 0.15] = np.nan
@@ -278,13 +277,37 @@ def test_gap_carrying_smoothing(spark):
     assert out == [None, 10.0, 10.0, 12.0]
 
 
-def test_kernel_density_support_snapping(spark):
+def test_kernel_density_against_all_values(spark):
     from panelkit.operators.profile import kernel_density
 
-    rng = np.random.default_rng(5)
-    vals = rng.normal(size=3000)
-    long = spark.createDataFrame([("v", float(x)) for x in vals], "variable string, value double")
-    exact = {r["point"]: r["density"] for r in kernel_density(long, points=64).collect()}
-    snapped = {r["point"]: r["density"] for r in kernel_density(long, points=64, max_support=1000).collect()}
-    assert max(abs(exact[k] - snapped[k]) for k in exact) < 1e-3
-    assert len(exact) == 64
+    x = np.round(np.random.default_rng(5).normal(size=3000), 2)
+    rows = [("v", float(v)) for v in x] + [("same", 4.0)] * 9 + [("one", 1.0), ("none", None)]
+    q1, q3 = np.quantile(x, [0.25, 0.75])
+    h = 1.2 * 0.9 * min(x.std(ddof=1), (q3 - q1) / 1.34) * len(x) ** -0.2
+    grid = np.linspace(x.min() - 3 * h, x.max() + 3 * h, 64)
+    want = np.exp(-0.5 * ((grid[:, None] - x) / h) ** 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+    for partitions in (1, 5):
+        got = kernel_density(spark.createDataFrame(rows, "variable string, value double").repartition(partitions), points=64).orderBy("point").collect()
+        assert {r["variable"] for r in got} == {"v"}
+        np.testing.assert_allclose([r["x"] for r in got], grid)
+        np.testing.assert_allclose([r["density"] for r in got], want, rtol=1e-9)
+
+
+def test_quantiles_of_a_value_that_most_rows_share(spark):
+    x = np.r_[np.zeros(990), np.arange(1.0, 11.0)]
+    long = spark.createDataFrame([("hot", float(v)) for v in x] + [("two", 1.0), ("two", 2.0)], "g string, v double")
+    got = {(r["g"], r["prob"]): r["quantile"] for r in exact_quantiles(long, "g", "v", [0.0, 0.5, 0.9905, 1.0]).collect()}
+    for p in (0.0, 0.5, 0.9905, 1.0):
+        assert got["hot", p] == pytest.approx(np.quantile(x, p))
+        assert got["two", p] == pytest.approx(1 + p)
+
+
+def test_nearest_neighbours_do_not_depend_on_blocks(spark, monkeypatch):
+    x = np.random.default_rng(2).integers(0, 4, size=(60, 3)).astype(float)
+    rows = [(f"k{i:02d}", *[None if (i + j) % 7 == 0 else float(v) for j, v in enumerate(row)]) for i, row in enumerate(x)]
+    df = spark.createDataFrame(rows, "key string, a double, b double, c double")
+    whole = sorted(knn_impute(df, "key", ["a", "b", "c"], k=4).collect())
+    monkeypatch.setattr("panelkit.operators.impute.DONOR_BLOCK", 13)
+    monkeypatch.setattr("panelkit.operators.impute.RECIPIENT_BLOCK", 5)
+    for one, two in zip(whole, sorted(knn_impute(df.repartition(5), "key", ["a", "b", "c"], k=4).collect()), strict=True):
+        assert one["key"] == two["key"] and list(one)[1:] == pytest.approx(list(two)[1:])
