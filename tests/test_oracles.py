@@ -55,3 +55,13 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     data_dir = scale_dir(scale)
     assert_same(job(spark, data_dir), duck_for(data_dir), sql)
+
+
+@pytest.mark.parametrize("name", sorted(name for name, (job, _) in CASES.items() if job.__module__ == forecast.__name__))
+def test_forecasts_over_complete_series(spark, name):
+    """The smallest tables have communes without a missing day, so forecasts have rows there."""
+    job, sql = CASES[name]
+    data_dir = scale_dir("sf0.001")
+    found = job(spark, data_dir).cache()
+    assert found.count() > 0
+    assert_same(found, duck_for(data_dir), sql)
