@@ -2,13 +2,14 @@
 
 Documents belong to domains by degrees: a classifier that is fitted on a table of
 labels gives each its domain probabilities. A document's rate says how often
-training should see it. Rates are fitted by projected gradient steps so that the
-expected tokens of every domain match the targets.
-
-A step needs one number per domain from the corpus: the tokens it has at the
-present rates. As rates follow from these numbers alone, no table of rates is kept.
-The error is measured relative to the domains' spread (the inverse of their Gram
-matrix), for which a step of full length is right and few steps do.
+training should see it. Of the rates at which the expected tokens of every domain
+match the targets, those are fitted that change the corpus least: the squares of
+their distances from 1, weighted by tokens, have the smallest sum.
+
+Such a rate is 1 less a slope for each domain the document belongs to, or the lower
+bound if that is more. So one number per domain is sought, and no table of rates is
+kept. A step (Newton's) reads the corpus once and solves for the documents that are
+above the bound; it is shortened where too many others would reach it.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ from panelkit.session import RunFolder
 #: Labelled documents that the classifier is fitted on at most, about; drawn by a hash of the text.
 TRAINING_DOCUMENTS = 10_000
 FEATURES = 1 << 12
-STEPS = 40
 #: The fit ends when no domain is further from its target than this share of all tokens.
 TOLERANCE = 1e-4
+#: Weight of the slopes' squares, which keeps them finite if the targets can't be reached.
+RIDGE = 1e-10
 
 
 def fit_domains(labelled: DataFrame, text: str = "text", label: str = "label", max_documents: int = TRAINING_DOCUMENTS) -> PipelineModel:
@@ -58,13 +60,43 @@ def domain_shares(docs: DataFrame, model: PipelineModel, text: str = "text") ->
     return model.transform(kept).select("row.*", F.size("pieces").cast("long").alias("tokens"), vector_to_array("probability").alias("domains"))
 
 
-def _rate(steps: list[np.ndarray], least: float) -> Column:
-    """The rate after some steps, each given by a number per domain."""
-    if not steps:
-        return F.lit(1.0)
-    moves = F.array(*[F.array(*[F.lit(float(y)) for y in step]) for step in steps])
-    along = lambda step: F.aggregate(F.zip_with("domains", step, lambda p, y: p * y), F.lit(0.0), lambda a, x: a + x)
-    return F.aggregate(moves, F.lit(1.0), lambda rate, step: F.greatest(F.lit(least), rate - along(step)))
+def _free_rate(slopes: np.ndarray) -> Column:
+    """The rate before the lower bound applies."""
+    return sum((F.col("domains")[k] * F.lit(-float(x)) for k, x in enumerate(slopes)), F.lit(1.0))
+
+
+def _fit_slopes(shares: DataFrame, target: np.ndarray, least: float) -> np.ndarray:
+    """Slopes at which the domains have ``target`` tokens, or come nearest to it."""
+    n = len(target)
+    held = [F.col("domains")[k] for k in range(n)]
+    size = float(shares.agg(F.sum("tokens")).first()[0])
+
+    def look(slopes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """What the steps make smaller, the tokens beyond the targets, and the Gram matrix above the bound; all per token."""
+        free, tokens = F.col("free"), F.col("tokens") / size
+        moves = free >= least
+        height = F.when(moves, free * free / 2).otherwise(least * free - least * least / 2)
+        sums = shares.where("tokens > 0").select("tokens", "domains", _free_rate(slopes).alias("free")).agg(
+            F.sum(tokens * height), *[F.sum(tokens * F.greatest(F.lit(least), free) * x) for x in held],
+            *[F.sum(F.when(moves, tokens * x * y).otherwise(0.0)) for x in held for y in held]).first()
+        sums = np.array(sums, dtype=float)
+        return sums[0] + slopes @ target / size + RIDGE / 2 * slopes @ slopes, sums[1 : n + 1] - target / size, sums[n + 1 :].reshape(n, n)
+
+    slopes = np.zeros(n)
+    height, off, gram = look(slopes)
+    while np.abs(off).max() > TOLERANCE * target.sum() / size:
+        down = off - RIDGE * slopes
+        step = np.linalg.solve(gram + RIDGE * np.eye(n), down)
+        gain, length = down @ step, 1.0
+        while gain * length > 1e-12 * max(1.0, abs(height)):
+            new = look(slopes + length * step)
+            if new[0] <= height - 1e-4 * length * gain:
+                break
+            length /= 4
+        else:
+            break  # nothing comes nearer
+        slopes, (height, off, gram) = slopes + length * step, new
+    return slopes
 
 
 def fit_rates(shares: DataFrame, targets: Mapping[int, float], total: float | None = None, least: float = 0.0) -> DataFrame:
@@ -74,31 +106,19 @@ def fit_rates(shares: DataFrame, targets: Mapping[int, float], total: float | No
     to 1, and one of them has to be above 0. No rate is below ``least``. ``total`` is the
     number of tokens to reach: by default as many as there are, or the more that ``least``
     makes necessary. If the targets can't be reached, the rates come as near as they can.
-    An empty table, or one without tokens, keeps rates of 1.
+    Documents without tokens get a rate of 1, or ``least`` if that is more.
     """
     first = shares.where("tokens > 0").select(F.size("domains").alias("n")).first()
     if first is None:
-        return shares.withColumn("rate", F.lit(1.0))
+        return shares.withColumn("rate", F.lit(max(1.0, least)))
     n = first["n"]
     weight = np.array([float(targets.get(k, 0.0)) for k in range(n)])
-    held = lambda k: F.col("domains")[k]
-    sums = shares.agg(F.sum("tokens").alias("all"), *[F.sum(F.col("tokens") * held(a)).alias(f"d{a}") for a in range(n)], *[F.sum(F.col("tokens") * held(a) * held(b)).alias(f"g{a}_{b}") for a in range(n) for b in range(n)]).first()
-    gram = np.array([[sums[f"g{a}_{b}"] for b in range(n)] for a in range(n)])
-    inverse = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
     weight /= weight.sum()
     if total is None:
-        total = max(sums["all"], *(least * sums[f"d{k}"] / weight[k] for k in np.flatnonzero(weight).tolist()))
-    target = weight * total
-    steps: list[np.ndarray] = []
-    while len(steps) < STEPS:
-        now = shares.select("tokens", "domains", _rate(steps, least).alias("rate")).agg(*[F.sum(F.col("tokens") * F.col("rate") * held(k)) for k in range(n)]).first()
-        off = np.array([float(x) for x in now]) - target
-        if np.abs(off).max() <= TOLERANCE * target.sum():
-            break
-        steps.append(inverse @ off)
-        if np.abs(steps[-1]).max() < 1e-6:
-            break
-    return shares.withColumn("rate", _rate(steps, least))
+        sums = shares.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.col("domains")[k]) for k in range(n)]).first()
+        total = max(sums[0], *(least * sums[k + 1] / weight[k] for k in np.flatnonzero(weight).tolist()))
+    rate = F.greatest(F.lit(float(least)), _free_rate(_fit_slopes(shares, weight * total, least)))
+    return shares.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(max(1.0, least)))
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, targets: Mapping[int, float], least: float = 0.0,

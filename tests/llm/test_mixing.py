@@ -21,6 +21,13 @@ def test_expected_tokens_match_targets(spark, least):
         assert got.sum() == pytest.approx(sum(n for n, _ in shares), rel=1e-3)
 
 
+def test_unsure_domains_reach_their_targets(spark):
+    low = np.random.default_rng(7).beta(8.4, 51.6, 2000)
+    table = spark.createDataFrame([(100, [float(x), float(1 - x)]) for x in low], "tokens long, domains array<double>")
+    got = totals(fit_rates(table, {0: 0.08, 1: 0.92}).collect())
+    assert got == pytest.approx([0.08 * 200_000, 0.92 * 200_000], abs=1e-4 * 200_000)
+
+
 def test_targets_out_of_reach_leave_rates_finite(spark):
     table = spark.createDataFrame([(100, [1.0, 0.0]), (50, [1.0, 0.0]), (0, [0.5, 0.5])], "tokens long, domains array<double>")
     rates = [r["rate"] for r in fit_rates(table, {0: 1, 1: 1}).collect()]
