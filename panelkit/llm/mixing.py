@@ -60,31 +60,36 @@ def domain_shares(docs: DataFrame, model: PipelineModel, text: str = "text") ->
     return model.transform(kept).select("row.*", F.size("pieces").cast("long").alias("tokens"), vector_to_array("probability").alias("domains"))
 
 
-def _free_rate(slopes: np.ndarray) -> Column:
-    """The rate before the lower bound applies."""
-    return sum((F.col("domains")[k] * F.lit(-float(x)) for k, x in enumerate(slopes)), F.lit(1.0))
+def _free_rate(slopes: np.ndarray, weight: np.ndarray) -> Column:
+    """The rate before the lower bound applies; slopes are for what a document has beyond ``weight``."""
+    return sum(((F.col("domains")[k] - F.lit(float(w))) * F.lit(-float(x)) for k, (x, w) in enumerate(zip(slopes, weight, strict=True))), F.lit(1.0))
 
 
-def _fit_slopes(shares: DataFrame, target: np.ndarray, least: float) -> np.ndarray:
-    """Slopes at which the domains have ``target`` tokens, or come nearest to it."""
-    n = len(target)
-    held = [F.col("domains")[k] for k in range(n)]
+def _fit(shares: DataFrame, weight: np.ndarray, total: float | None, least: float) -> tuple[Column, bool]:
+    """The rate at which the domains' tokens come nearest to their weights, and whether they match them.
+
+    Without a ``total``, the number of tokens is whatever changes the rates least: no
+    domain is to have tokens beyond its weight in all documents together.
+    """
+    n = len(weight)
+    base, target = (weight, np.zeros(n)) if total is None else (np.zeros(n), weight * total)
+    held = [F.col("domains")[k] - F.lit(float(w)) for k, w in enumerate(base)]
     size = float(shares.agg(F.sum("tokens")).first()[0])
 
-    def look(slopes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """What the steps make smaller, the tokens beyond the targets, and the Gram matrix above the bound; all per token."""
+    def look(slopes: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """What the steps make smaller, all tokens, those beyond the targets, and the Gram matrix above the bound; all per token."""
         free, tokens = F.col("free"), F.col("tokens") / size
         moves = free >= least
         height = F.when(moves, free * free / 2).otherwise(least * free - least * least / 2)
-        sums = shares.where("tokens > 0").select("tokens", "domains", _free_rate(slopes).alias("free")).agg(
-            F.sum(tokens * height), *[F.sum(tokens * F.greatest(F.lit(least), free) * x) for x in held],
+        sums = shares.where("tokens > 0").select("tokens", "domains", _free_rate(slopes, base).alias("free")).agg(
+            F.sum(tokens * height), F.sum(tokens * F.greatest(F.lit(least), free)), *[F.sum(tokens * F.greatest(F.lit(least), free) * x) for x in held],
             *[F.sum(F.when(moves, tokens * x * y).otherwise(0.0)) for x in held for y in held]).first()
         sums = np.array(sums, dtype=float)
-        return sums[0] + slopes @ target / size + RIDGE / 2 * slopes @ slopes, sums[1 : n + 1] - target / size, sums[n + 1 :].reshape(n, n)
+        return sums[0] + slopes @ target / size + RIDGE / 2 * slopes @ slopes, sums[1], sums[2 : n + 2] - target / size, sums[n + 2 :].reshape(n, n)
 
     slopes = np.zeros(n)
-    height, off, gram = look(slopes)
-    while np.abs(off).max() > TOLERANCE * target.sum() / size:
+    height, tokens, off, gram = look(slopes)
+    while not (met := np.abs(off).max() <= TOLERANCE * (tokens if total is None else total / size)):
         down = off - RIDGE * slopes
         step = np.linalg.solve(gram + RIDGE * np.eye(n), down)
         gain, length = down @ step, 1.0
@@ -95,8 +100,8 @@ def _fit_slopes(shares: DataFrame, target: np.ndarray, least: float) -> np.ndarr
             length /= 4
         else:
             break  # nothing comes nearer
-        slopes, (height, off, gram) = slopes + length * step, new
-    return slopes
+        slopes, (height, tokens, off, gram) = slopes + length * step, new
+    return F.greatest(F.lit(float(least)), _free_rate(slopes, base)), bool(met)
 
 
 def fit_rates(shares: DataFrame, targets: Mapping[int, float], total: float | None = None, least: float = 0.0) -> DataFrame:
@@ -104,8 +109,8 @@ def fit_rates(shares: DataFrame, targets: Mapping[int, float], total: float | No
 
     ``targets`` gives the weight of each domain (others: 0); weights are scaled to sum
     to 1, and one of them has to be above 0. No rate is below ``least``. ``total`` is the
-    number of tokens to reach: by default as many as there are, or the more that ``least``
-    makes necessary. If the targets can't be reached, the rates come as near as they can.
+    number of tokens to reach: by default as many as there are, or if ``least`` rules that
+    out, the number at which the targets are met with the least change of rates. If the targets can't be reached, the rates come as near as they can.
     Documents without tokens get a rate of 1, or ``least`` if that is more.
     """
     first = shares.where("tokens > 0").select(F.size("domains").alias("n")).first()
@@ -114,10 +119,18 @@ def fit_rates(shares: DataFrame, targets: Mapping[int, float], total: float | No
     n = first["n"]
     weight = np.array([float(targets.get(k, 0.0)) for k in range(n)])
     weight /= weight.sum()
-    if total is None:
-        sums = shares.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.col("domains")[k]) for k in range(n)]).first()
-        total = max(sums[0], *(least * sums[k + 1] / weight[k] for k in np.flatnonzero(weight).tolist()))
-    rate = F.greatest(F.lit(float(least)), _free_rate(_fit_slopes(shares, weight * total, least)))
+    sums = shares.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.col("domains")[k]) for k in range(n)]).first()
+    if total is not None:
+        totals = [total]
+    elif least <= 0:
+        totals = [sums[0]]
+    else:  # as many as there are, as many as it takes, or if nothing will do, enough for documents of one domain each
+        whole = max(sums[0], *(least * sums[k + 1] / weight[k] for k in np.flatnonzero(weight).tolist()))
+        totals = [sums[0]] * (least < 1) + [None, whole]
+    for tokens in totals:
+        rate, met = _fit(shares, weight, tokens, least)
+        if met:
+            break
     return shares.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(max(1.0, least)))
 
 

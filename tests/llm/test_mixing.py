@@ -16,16 +16,19 @@ def test_expected_tokens_match_targets(spark, least):
     rows = fit_rates(table, {0: 2, 1: 3, 2: 5}, least=least).collect()
     got = totals(rows)
     assert min(r["rate"] for r in rows) >= least
-    assert np.allclose(got / got.sum(), [0.2, 0.3, 0.5], atol=1e-3 if not least else 0.05)
+    assert np.allclose(got / got.sum(), [0.2, 0.3, 0.5], atol=1e-3)
     if not least:
         assert got.sum() == pytest.approx(sum(n for n, _ in shares), rel=1e-3)
 
 
-def test_unsure_domains_reach_their_targets(spark):
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_unsure_domains_reach_their_targets(spark, least):
     low = np.random.default_rng(7).beta(8.4, 51.6, 2000)
     table = spark.createDataFrame([(100, [float(x), float(1 - x)]) for x in low], "tokens long, domains array<double>")
-    got = totals(fit_rates(table, {0: 0.08, 1: 0.92}).collect())
-    assert got == pytest.approx([0.08 * 200_000, 0.92 * 200_000], abs=1e-4 * 200_000)
+    got = totals(fit_rates(table, {0: 0.08, 1: 0.92}, least=least).collect())
+    assert got / got.sum() == pytest.approx([0.08, 0.92], abs=2e-4)
+    if not least:
+        assert got.sum() == pytest.approx(200_000, rel=2e-4)
 
 
 def test_targets_out_of_reach_leave_rates_finite(spark):
