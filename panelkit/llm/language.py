@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 BUCKET_BITS = 16
 ORDERS = (1, 2, 3)
-#: Labelled documents used for fitting; the sample is drawn by a hash of the text.
+#: Labelled documents of each language used for fitting at most, about.
 TRAINING_DOCUMENTS = 20_000
 #: Code points scored at a time, so that memory doesn't follow the length of a text.
 SLICE = 500_000
@@ -80,23 +80,28 @@ def _lower(text: str) -> str:
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
         max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit on at most about ``max_documents`` of the labelled rows, drawn by hash.
+    """Fit on at most about ``max_documents`` labelled rows of each language.
+
+    They are drawn by a hash of the text and, if there is one, the doc_id, so that copies
+    of a text are drawn apart. How common a language is follows from all rows.
 
     Rows whose text or language is null are left out. Without any row the model
     knows no language, and every text is undetermined. Repeated rows count as often
-    as they appear. Other columns are not read.
+    as they appear.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text is not null and lang is not null")
-    total = rows.count()
-    share = min(1.0, max_documents / max(total, 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    draw = F.pmod(F.xxhash64(*[c for c in ("doc_id",) if c in labelled.columns], text), F.lit(1 << 20))
+    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang"), draw.alias("draw")).where("text is not null and lang is not null")
+    sizes = {r["lang"]: r["many"] for r in rows.groupBy("lang").agg(F.count("*").alias("many")).collect()}
+    names = tuple(sorted(sizes))
+    if not names:
+        return LanguageModel((), np.zeros(0), np.zeros((1 << BUCKET_BITS, 0), dtype=np.float32))
+    many = F.broadcast(labelled.sparkSession.createDataFrame(list(sizes.items()), "lang string, many long"))
+    sample = rows.join(many, "lang").where(F.col("draw") * F.col("many") < max_documents * (1 << 20)).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        documents: dict[str, int] = {}
         for batch in batches:
             for value, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                documents[lang] = documents.get(lang, 0) + 1
                 into = counts.setdefault(lang, np.zeros(1 << BUCKET_BITS, dtype=np.int64))
                 for _, _, joined in _slices([value]):
                     points = _code_points(_lower(joined))
@@ -105,21 +110,17 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
         for lang, into in counts.items():
             used = np.flatnonzero(into)
             yield pa.RecordBatch.from_pydict({
-                "lang": [lang] * (len(used) + 1),
-                "bucket": np.append(used, -1).astype(np.int32),
-                "n": np.append(into[used], documents[lang]),
+                "lang": pa.array([lang] * len(used), pa.string()),
+                "bucket": used.astype(np.int32),
+                "n": into[used],
             })
 
     counted = sample.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    names = tuple(sorted(set(counted.column("lang").to_pylist())))
-    if not names:
-        return LanguageModel((), np.zeros(0), np.zeros((1 << BUCKET_BITS, 0), dtype=np.float32))
     place = {name: k for k, name in enumerate(names)}
-    column = np.array([place[x] for x in counted.column("lang").to_pylist()])
+    column = np.array([place[x] for x in counted.column("lang").to_pylist()], dtype=np.int64)
     bucket, n = counted.column("bucket").to_numpy(), counted.column("n").to_numpy()
-    matrix, prior = np.full((1 << BUCKET_BITS, len(names)), 0.5), np.zeros(len(names))
-    matrix[bucket[bucket >= 0], column[bucket >= 0]] += n[bucket >= 0]
-    prior[column[bucket < 0]] = n[bucket < 0]
+    matrix, prior = np.full((1 << BUCKET_BITS, len(names)), 0.5), np.array([sizes[x] for x in names], dtype=float)
+    matrix[bucket, column] += n
     return LanguageModel(names, np.log(prior / prior.sum()), np.log(matrix / matrix.sum(axis=0)).astype(np.float32))
 
 

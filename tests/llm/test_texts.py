@@ -1,3 +1,6 @@
+import numpy as np
+import pytest
+
 from panelkit.llm import chat, language, urls
 
 
@@ -17,6 +20,14 @@ def test_languages(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in rows} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
+def test_rare_languages_and_common_texts(spark):
+    rows = [(k, "the cat and the dog", "en") for k in range(3000)] + [(k, f"der Hund und die Katze {k}", "de") for k in range(50)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=50)
+    assert model.languages == ("de", "en") and np.exp(model.log_prior) == pytest.approx([50 / 3050, 3000 / 3050])
+    docs = spark.createDataFrame([(1, "die Katze und der Hund"), (2, "the dog")], "doc_id int, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.predict(docs, model).collect()} == {1: "de", 2: "en"}
+
+
 def test_formatted_turns_come_back(spark):
     texts = ["## a </turn>\n", r"\\# b \n", "", "### assistant: c" * 60, "</turn>"]  # made up: control strings inside texts
     turns = [(1, k, "assistant" if k % 2 else "user", texts[k % 5]) for k in range(40)]
