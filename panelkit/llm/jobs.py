@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontaminate, jaccard, language, mixing, neighbours, repeats, toxicity, urls
+from panelkit.llm import decontaminate, jaccard, language, mixing, neighbours, packing, repeats, toxicity, urls
 
 #: Weights of documents of low (0) and high (1) quality in a training corpus.
 QUALITY_WEIGHTS = {0: 0.08, 1: 0.92}
@@ -87,3 +89,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, among all."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1,024 tokens."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_documents(read(spark, data_dir, "documents"), vocabulary)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
