@@ -10,8 +10,8 @@ Fitting the weight needs many passes per series, so it runs as a grouped
 Pandas function instead (still one shuffle on the entity key).
 
 Smoothing is one-step-ahead simple exponential smoothing:
-``s1 = null``, ``s2 = x1``, ``s_t = a*x_(t-1) + (1-a)*s_(t-1)``. A series with
-any null value yields an all-null smoothed series.
+``s1 = null``, ``s2 = x1``, ``s_t = a*x_(t-1) + (1-a)*s_(t-1)``. A null value either
+carries the level forward or makes the whole smoothed series null.
 """
 
 from __future__ import annotations
@@ -108,21 +108,16 @@ def smooth_and_lag(
     return out.select(*df.columns, *[c for c in out.columns if c not in df.columns])
 
 
-def drop_warmup(df: DataFrame, witness: str) -> DataFrame:
-    """Remove rows whose deepest lag is null (each entity's first rows)."""
-    return df.filter(F.col(witness).isNotNull())
-
-
 def _grid_sse(x: np.ndarray, alphas: np.ndarray) -> np.ndarray:
-    """SSE of one-step-ahead smoothing for V series (rows of x, length T) and
-    V x G candidate weights, looping over time with vectorised weights."""
+    """SSE of one-step-ahead smoothing for V series (rows of x, length T) and V x G
+    candidate weights, looping over time with vectorised weights. NaN carries the level forward."""
     s = np.repeat(x[:, :1], alphas.shape[1], axis=1)
     total = np.zeros_like(alphas)
     for t in range(1, x.shape[1]):
         xt = x[:, t : t + 1]
         err = xt - s
-        total += err * err
-        s = alphas * xt + (1.0 - alphas) * s
+        total += np.where(np.isnan(err), 0.0, err * err)
+        s = np.where(np.isnan(xt), s, np.where(np.isnan(s), xt, alphas * xt + (1.0 - alphas) * s))
     return total
 
 
@@ -151,7 +146,8 @@ def fit_smoothing_weights(
 
     Runs as a grouped ``applyInPandas`` per entity (a series is bounded by the
     calendar), evaluating the whole weight grid for all of the entity's series
-    at once with NumPy. Series with a null or fewer than ``min_length`` values
+    at once with NumPy. A null carries the smoothed level forward and has no error
+    of its own; ``n`` counts the other values. Fewer than ``min_length`` of them
     give null alpha and sse.
     """
     cols = list(cols)
@@ -159,23 +155,17 @@ def fit_smoothing_weights(
     schema = f"{entity} {key_type}, variable string, alpha double, sse double, n bigint"
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        x = pdf[cols].to_numpy(dtype="float64").T
-        n = x.shape[1]
-        ok = ~np.isnan(x).any(axis=1) & (n >= min_length)
-        alpha = np.full(len(cols), np.nan)
-        sse = np.full(len(cols), np.nan)
-        if ok.any():
-            a, e = _best_weights(x[ok])
-            alpha[ok], sse[ok] = a, e
-        return pd.DataFrame(
-            {
-                entity: pdf[entity].iloc[0],
-                "variable": cols,
-                "alpha": np.where(ok, alpha, None),
-                "sse": np.where(ok, sse, None),
-                "n": n,
-            }
-        )
+        alpha, sse, n = fitted_weights(pdf.sort_values(order)[cols].to_numpy(dtype="float64").T, min_length)
+        return pd.DataFrame({entity: pdf[entity].iloc[0], "variable": cols, "alpha": alpha, "sse": sse, "n": n})
 
     return df.select(entity, order, *cols).groupBy(entity).applyInPandas(fit, schema)
+
+
+def fitted_weights(x: np.ndarray, min_length: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best weight, its squared error and the number of values of each series (rows of ``x``, NaN for none)."""
+    n = (~np.isnan(x)).sum(axis=1)
+    ok = n >= min_length
+    alpha, sse = np.full(len(x), np.nan), np.full(len(x), np.nan)
+    if ok.any():
+        alpha[ok], sse[ok] = _best_weights(x[ok])
+    return alpha, sse, n

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import diagnostics as diag
+from panelkit.operators.replay import forecast_from_arrivals
 from panelkit.operators.timeseries import fit_smoothing_weights, smooth_and_lag
 from panelkit.plans import inputs
-from panelkit.plans.sql_fragments import CLEAN_READINGS_CTE, SMOOTHED_CTE, with_ctes
-from panelkit.sources.tables import POLLUTANTS, WEATHER_VARIABLES
+from panelkit.plans.sql_fragments import CLEAN_READINGS_CTE, HISTORY_CTE, SMOOTHED_CTE, with_ctes
+from panelkit.sources.pollutants import accepted_rows
+from panelkit.sources.tables import POLLUTANTS, WEATHER_VARIABLES, read_table
 
 KEYS = ["ninsee", "date"]
 
@@ -97,31 +99,9 @@ def error_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.error_cdf(inputs.forecast_rows(spark, data_dir, "no2"), KEYS)
 
 
-def smoothed_forecast_metrics_gap_carry(spark: SparkSession, data_dir: str, alpha: float = 0.3) -> DataFrame:
-    """Accuracy of the smoothed-history forecast per pollutant when missing days carry
-    the smoothed level forward instead of voiding the commune's series.
-
-    Each commune's first three rows are warm-up; rows with both the reading
-    and the forecast present are scored: n, rmse, mae, r2, mean residual and
-    the sample sd of the readings.
-    """
-    r = inputs.readings(spark, data_dir).select(*KEYS, *POLLUTANTS)
-    sm = smooth_and_lag(r, "ninsee", "date", POLLUTANTS, alpha=alpha, gaps="carry", position="_pos")
-    sm = sm.filter(F.col("_pos") > 3)
-    stacked = sm.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(p).alias("target"), F.col(p).alias("a"), F.col(f"smoothed_{p}").alias("p"))
-                    for p in POLLUTANTS
-                ]
-            )
-        )
-    )
-    pred = diag.residual_rows(stacked, ["target"], "a", "p")
-    return diag.regression_metrics(pred, ["target"]).select(
-        "target", "n", "rmse", "mae", "r2", "mean_residual", "sd_actual"
-    )
+def forecast_from_arrived_readings(spark: SparkSession, data_dir: str, alpha: float = inputs.FORECAST_ALPHA) -> DataFrame:
+    """The NO2 forecast for every clean reading as it would have run that morning, from readings that had arrived."""
+    return forecast_from_arrivals(accepted_rows(read_table(spark, data_dir, "pollutant_daily")), "no2", alpha)
 
 
 EXP_SMOOTHING_FIXED_ALPHA_SQL = with_ctes(
@@ -132,18 +112,18 @@ EXP_SMOOTHING_FIXED_ALPHA_SQL = with_ctes(
 
 LAG_SMOOTHED_FEATURES_SQL = with_ctes(
     CLEAN_READINGS_CTE,
-    SMOOTHED_CTE,
+    HISTORY_CTE,
     body="""SELECT ninsee, date, smoothed_no2, smoothed_no2_l2, smoothed_no2_l3, smoothed_o3, smoothed_o3_l2,
         smoothed_o3_l3, smoothed_pm10, smoothed_pm10_l2, smoothed_pm10_l3 FROM features""",
 )
 
 PREDICT_RESIDUALS_SQL = with_ctes(
-    CLEAN_READINGS_CTE, SMOOTHED_CTE, body="SELECT ninsee, date, actual, predicted, residual, abs_error FROM forecast"
+    CLEAN_READINGS_CTE, HISTORY_CTE, body="SELECT ninsee, date, actual, predicted, residual, abs_error FROM forecast"
 )
 
 WORST_COMMUNES_SQL = with_ctes(
     CLEAN_READINGS_CTE,
-    SMOOTHED_CTE,
+    HISTORY_CTE,
     body="""SELECT CAST(row_number() OVER (ORDER BY mae DESC, ninsee) AS INTEGER) AS rank, ninsee, n_rows, mae, mean_residual
     FROM (SELECT ninsee, count(*) AS n_rows, avg(abs_error) AS mae, avg(residual) AS mean_residual
           FROM forecast GROUP BY ninsee)
@@ -152,7 +132,7 @@ WORST_COMMUNES_SQL = with_ctes(
 
 REGRESSION_METRICS_SQL = with_ctes(
     CLEAN_READINGS_CTE,
-    SMOOTHED_CTE,
+    HISTORY_CTE,
     body="""SELECT target, count(*) AS n, sqrt(avg(r * r)) AS rmse, avg(abs(r)) AS mae,
         CASE WHEN var_pop(a) * count(*) > 0 THEN 1 - sum(r * r) / (var_pop(a) * count(*)) END AS r2,
         avg(r) AS mean_residual, stddev_samp(a) AS sd_actual
@@ -167,7 +147,7 @@ REGRESSION_METRICS_SQL = with_ctes(
 
 ERROR_QUANTILES_SQL = with_ctes(
     CLEAN_READINGS_CTE,
-    SMOOTHED_CTE,
+    HISTORY_CTE,
     body="""SELECT 0.5 AS prob, quantile_cont(abs_error, 0.5) AS abs_error_quantile FROM forecast
     UNION ALL SELECT 0.9, quantile_cont(abs_error, 0.9) FROM forecast
     UNION ALL SELECT 0.95, quantile_cont(abs_error, 0.95) FROM forecast""",
@@ -175,14 +155,14 @@ ERROR_QUANTILES_SQL = with_ctes(
 
 ERROR_CDF_SQL = with_ctes(
     CLEAN_READINGS_CTE,
-    SMOOTHED_CTE,
+    HISTORY_CTE,
     body="""SELECT ninsee, date, abs_error, row_number() OVER (ORDER BY abs_error, ninsee, date) AS position,
         row_number() OVER (ORDER BY abs_error, ninsee, date) / count(*) OVER () AS cdf FROM forecast""",
 )
 
 RESIDUAL_TREND_SQL = with_ctes(
     CLEAN_READINGS_CTE,
-    SMOOTHED_CTE,
+    HISTORY_CTE,
     """ordered AS (
         SELECT *, row_number() OVER (ORDER BY predicted, ninsee, date) AS pos, count(*) OVER () AS n,
             greatest(1, count(*) OVER () // 50) AS w

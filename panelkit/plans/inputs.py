@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.diagnostics import residual_rows
-from panelkit.operators.timeseries import drop_warmup, smooth_and_lag
+from panelkit.operators.timeseries import smooth_and_lag
 from panelkit.sources.pollutants import accepted_rows, current_readings
 from panelkit.sources.tables import POLLUTANTS, WEATHER_VARIABLES, read_table
 from panelkit.sources.weather import daily_weather
 
 FORECAST_ALPHA = 0.3
+#: Rows at the start of a commune's history whose lags aren't complete.
+WARMUP_ROWS = 3
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +48,19 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.join(w, ["ninsee", "date"], "inner").select("ninsee", "date", *POLLUTANTS, *WEATHER_VARIABLES)
 
 
-def lagged_smoothed(spark: SparkSession, data_dir: str, alpha: float = FORECAST_ALPHA) -> DataFrame:
-    """Clean readings with smoothed pollutants and their one- and two-row lags, warm-up kept."""
-    r = readings(spark, data_dir).select("ninsee", "date", *POLLUTANTS)
-    return smooth_and_lag(r, "ninsee", "date", POLLUTANTS, alpha=alpha, lags=(1, 2))
+def history_features(readings: DataFrame, alpha: float = FORECAST_ALPHA) -> DataFrame:
+    """Clean readings with smoothed pollutants and their one- and two-row lags.
+
+    A missing value carries the smoothed level forward. Each commune's first three
+    rows are the warm-up and dropped, all others are kept.
+    """
+    rows = smooth_and_lag(readings.select("ninsee", "date", *POLLUTANTS), "ninsee", "date", POLLUTANTS, alpha=alpha, lags=(1, 2), gaps="carry", position="_position")
+    return rows.filter(F.col("_position") > WARMUP_ROWS).drop("_position")
 
 
 def forecast_features(spark: SparkSession, data_dir: str, alpha: float = FORECAST_ALPHA) -> DataFrame:
-    """Lagged smoothed features with each commune's warm-up rows dropped."""
-    return drop_warmup(lagged_smoothed(spark, data_dir, alpha), "smoothed_no2_l3")
+    """``history_features`` of all clean readings."""
+    return history_features(readings(spark, data_dir), alpha)
 
 
 def forecast_rows(spark: SparkSession, data_dir: str, target: str = "no2") -> DataFrame:

@@ -108,6 +108,21 @@ smoothed AS (
         CASE WHEN g.bad_o3 THEN NULL ELSE r.s_o3 END AS smoothed_o3,
         CASE WHEN g.bad_pm10 THEN NULL ELSE r.s_pm10 END AS smoothed_pm10
     FROM rec r JOIN gaps g ON r.ninsee = g.ninsee
+)"""
+
+HISTORY_CTE = r"""
+numbered AS (
+    SELECT ninsee, date, no2, o3, pm10, row_number() OVER (PARTITION BY ninsee ORDER BY date) AS t
+    FROM clean
+),
+smoothed(ninsee, t, date, no2, o3, pm10, smoothed_no2, smoothed_o3, smoothed_pm10) AS (
+    SELECT ninsee, t, date, no2, o3, pm10, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM numbered WHERE t = 1
+    UNION ALL
+    SELECT n.ninsee, n.t, n.date, n.no2, n.o3, n.pm10,
+        coalesce(0.3 * r.no2 + (1 - 0.3) * r.smoothed_no2, r.smoothed_no2, r.no2),
+        coalesce(0.3 * r.o3 + (1 - 0.3) * r.smoothed_o3, r.smoothed_o3, r.o3),
+        coalesce(0.3 * r.pm10 + (1 - 0.3) * r.smoothed_pm10, r.smoothed_pm10, r.pm10)
+    FROM smoothed r JOIN numbered n ON n.ninsee = r.ninsee AND n.t = r.t + 1
 ),
 lagged AS (
     SELECT *,
@@ -116,7 +131,7 @@ lagged AS (
         lag(smoothed_pm10, 1) OVER w AS smoothed_pm10_l2, lag(smoothed_pm10, 2) OVER w AS smoothed_pm10_l3
     FROM smoothed WINDOW w AS (PARTITION BY ninsee ORDER BY t)
 ),
-features AS (SELECT * FROM lagged WHERE smoothed_no2_l3 IS NOT NULL),
+features AS (SELECT * FROM lagged WHERE t > 3),
 forecast AS (
     SELECT ninsee, date, no2 AS actual, smoothed_no2 AS predicted, no2 - smoothed_no2 AS residual,
         abs(no2 - smoothed_no2) AS abs_error
