@@ -17,9 +17,3 @@ def yeo_johnson(x: str | Column, lam: float | Column) -> Column:
     two = F.lit(2.0) - lam
     neg = F.when(F.abs(two) < 1e-12, -F.log1p(-x)).otherwise(-(F.pow(1 - x, two) - 1) / two)
     return F.when(x >= 0, pos).when(x < 0, neg)
-
-
-def yeo_johnson_jacobian(x: str | Column) -> Column:
-    """sign(x) * ln(1 + |x|), whose sum times (l - 1) is the log-Jacobian term of the likelihood."""
-    x = col_of(x)
-    return F.signum(x) * F.log1p(F.abs(x))

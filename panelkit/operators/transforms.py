@@ -12,64 +12,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.power import yeo_johnson, yeo_johnson_jacobian
-from panelkit.operators.profile import stack
-
-
-def _loglik_table(long: DataFrame, grid: DataFrame) -> DataFrame:
-    """loglik(l) per (variable, l) for every candidate l of that variable in ``grid``."""
-    j = long.join(grid, "variable")
-    psi = yeo_johnson(F.col("value"), F.col("lam"))
-    g = j.groupBy("variable", "lam").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.var_pop(psi).alias("_v"),
-        F.sum(yeo_johnson_jacobian(F.col("value"))).alias("_jac"),
-    )
-    ll = -(F.col("n") / 2) * F.log(F.col("_v")) + (F.col("lam") - 1) * F.col("_jac")
-    return g.select("variable", "lam", "n", F.when(F.col("_v") > 0, ll).alias("loglik"))
+from panelkit.functions.power import yeo_johnson
+from panelkit.operators.powers import fit_powers
 
 
 def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], low: float = -5.0, high: float = 5.0) -> DataFrame:
     """Maximum-likelihood Yeo-Johnson power per column: (column_name, n, lambda, loglik).
 
-    Each pass evaluates a grid of candidate powers for every column in one
-    grouped aggregation (rows x candidates), then narrows the grid around the
-    best candidate: steps 0.1, 0.002 and 0.00004 over [low, high]. Columns with
-    fewer than two distinct values get null lambda and loglik.
+    Columns with fewer than two distinct values get null lambda and loglik.
     """
-    spark = df.sparkSession
-    long = stack(df, cols).filter(F.col("value").isNotNull()).cache()
-    info = {r["variable"]: (r["n"], r["d"]) for r in long.groupBy("variable").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("d")).collect()}
-    fit_cols = [c for c in cols if info.get(c, (0, 0))[1] >= 2]
-    best: dict[str, tuple[float, float]] = {}
-    centers = {c: None for c in fit_cols}
-    for step, half in ((0.1, None), (0.002, 0.1), (0.00004, 0.002)):
-        rows = []
-        for c in fit_cols:
-            if half is None:
-                cand = np.arange(low, high + step / 2, step)
-            else:
-                cand = np.clip(np.arange(centers[c] - half, centers[c] + half + step / 2, step), low, high)
-            rows += [(c, float(v)) for v in np.unique(np.round(cand, 10))]
-        if not rows:
-            break
-        grid = spark.createDataFrame(rows, "variable string, lam double")
-        # The grid is a few hundred small rows per column: broadcast it to the value rows.
-        res = _loglik_table(long, F.broadcast(grid)).filter(F.col("loglik").isNotNull()).collect()
-        for r in res:
-            cur = best.get(r["variable"])
-            if cur is None or r["loglik"] > cur[1]:
-                best[r["variable"]] = (r["lam"], r["loglik"])
-        for c in fit_cols:
-            if c in best:
-                centers[c] = best[c][0]
-    long.unpersist()
-    out = [
-        (c, int(info.get(c, (0, 0))[0]), best[c][0] if c in best else None, best[c][1] if c in best else None)
-        for c in cols
-    ]
-    return spark.createDataFrame(out, "column_name string, n bigint, lambda double, loglik double")
+    rows = [(c, n, power, likelihood) for c, (n, power, likelihood, _) in fit_powers(df, cols, low, high).items()]
+    return df.sparkSession.createDataFrame(rows, "column_name string, n bigint, lambda double, loglik double")
 
 
 def apply_yeo_johnson(
