@@ -169,3 +169,30 @@ def fitted_weights(x: np.ndarray, min_length: int = 3) -> tuple[np.ndarray, np.n
     if ok.any():
         alpha[ok], sse[ok] = _best_weights(x[ok])
     return alpha, sse, n
+
+
+def smooth_fitted(df: DataFrame, entity: str, order: str, cols: Sequence[str], position: str) -> DataFrame:
+    """(entity, order, ``position``, ``smoothed_<col>`` and its ``_l2`` and ``_l3``) with each series' own best weight.
+
+    ``position`` counts an entity's rows from 1. Lags are one and two rows back. A series
+    with too few values for a weight stays null.
+    """
+    names = [f"smoothed_{c}{lag}" for c in cols for lag in ("", "_l2", "_l3")]
+    types = {f.name: f.dataType.simpleString() for f in df.schema}
+
+    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order)
+        x = pdf[list(cols)].to_numpy(dtype="float64").T
+        alpha, _, _ = fitted_weights(x)
+        out = np.full((len(cols), 3, x.shape[1]), np.nan)
+        level = np.full(len(cols), np.nan)
+        for t in range(x.shape[1]):
+            for lag in range(min(3, x.shape[1] - t)):
+                out[:, lag, t + lag] = level
+            now = np.where(np.isnan(alpha), np.nan, x[:, t])
+            level = np.where(np.isnan(now), level, np.where(np.isnan(level), now, alpha * now + (1 - alpha) * level))
+        found = pd.DataFrame(out.reshape(-1, x.shape[1]).T, columns=names)
+        return pd.concat([pdf[[entity, order]].reset_index(drop=True), pd.Series(np.arange(1, len(pdf) + 1), name=position), found], axis=1)
+
+    schema = f"{entity} {types[entity]}, {order} {types[order]}, {position} long, " + ", ".join(f"{n} double" for n in names)
+    return df.select(entity, order, *cols).groupBy(entity).applyInPandas(smooth, schema)
