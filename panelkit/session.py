@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -74,6 +74,22 @@ class RunFolder:
     def table(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table of this run and read it back.
+
+        The shuffle files of the write are deleted at once; by default Spark keeps them
+        until the driver's JVM collects garbage, and several passes over a
+        large table would pile them up.
+        """
+        conf, key = self.spark.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = conf.get(key, "false")
+        conf.set(key, "true")
+        try:
+            df.write.parquet(self.table(name))
+        finally:
+            conf.set(key, before)
+        return self.spark.read.parquet(self.table(name))
+
     def release(self, *names: str) -> None:
         """Delete tables of this run that nothing reads any more.
 
