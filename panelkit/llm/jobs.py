@@ -23,7 +23,7 @@ def _remainder(divisor: int) -> F.Column:
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """(text, ``label``) of about ``most`` documents of each label at most, drawn by a hash of the doc_id.
+    """(doc_id, text, ``label``) of about ``most`` documents of each label at most, drawn by a hash of the doc_id.
 
     The draw comes before the texts are read, so what is broadcast has a fixed bound
     and no text is shuffled. Twice as many as a fit takes are drawn, as some labels have no text.
@@ -32,7 +32,7 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataF
     sizes = known.groupBy(label).agg(F.count("*").alias("many"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) * F.col("many") < 2 * most * (1 << 20)
     some = known.join(F.broadcast(sizes), label).where(draw).select("doc_id", label)
-    return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", label)
+    return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("doc_id", "text", label)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; labels of a fifth of the documents are held out of fitting."""
     docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = _remainder(5) == 0
-    model = toxicity.fit(labelled(docs.where(~held_out), labels, "toxic", toxicity.TRAINING_DOCUMENTS))
+    model = toxicity.fit(labelled(docs.where(~held_out), labels.where(~held_out), "toxic", toxicity.TRAINING_DOCUMENTS))
     scored = toxicity.weights(docs.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

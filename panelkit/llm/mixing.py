@@ -29,6 +29,7 @@ from panelkit.session import RunFolder
 #: Labelled documents that the classifier is fitted on at most, about; drawn by a hash of the text.
 TRAINING_DOCUMENTS = 10_000
 FEATURES = 1 << 12
+PIECE = r"\p{L}{1,3}|\p{N}{1,3}|[^\p{L}\p{N}\s]+"
 #: The fit ends when no domain is further from its target than this share of all tokens.
 TOLERANCE = 1e-4
 #: Weight of the slopes' squares, which keeps them finite if the targets can't be reached.
@@ -40,11 +41,12 @@ def fit_domains(labelled: DataFrame, text: str = "text", label: str = "label", m
 
     Rows with a null text or label are left out; without any other row it's an error.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).where("text is not null and label is not null")
+    key = [F.col(c) for c in ("doc_id",) if c in labelled.columns] + [F.col(text)]
+    rows = labelled.select(F.xxhash64(*key).alias("key"), F.col(text).alias("text"), F.col(label).cast("double").alias("label")).where("text is not null and label is not null")
     share = max_documents / max(rows.count(), 1)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, share) * (1 << 20)) + 1)
+    sample = rows.where(F.pmod("key", F.lit(1 << 20)) < int(min(1.0, share) * (1 << 20)) + 1)
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="pieces", gaps=False, toLowercase=False, pattern=r"\p{L}{1,3}|\p{N}{1,3}|[^\p{L}\p{N}\s]+"),
+        RegexTokenizer(inputCol="text", outputCol="pieces", gaps=False, toLowercase=False, pattern=PIECE),
         HashingTF(inputCol="pieces", outputCol="counts", numFeatures=FEATURES),
         Normalizer(inputCol="counts", outputCol="features"),
         LogisticRegression(maxIter=30, regParam=1e-3),
@@ -141,10 +143,16 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, targets: Mapping[int, floa
     Copies are the rate's whole part, and one more for as many rows as its fraction
     says, drawn by a hash of the row's doc_id and text. ``labelled`` and ``targets`` are
     as in :func:`fit_domains` and :func:`fit_rates`; columns named like the new ones are replaced.
+    Without a labelled row no domain is known: ``domains`` is empty, and every row has a
+    rate of 1, or ``least`` if that is more.
     """
     folder = RunFolder(docs.sparkSession, "mixing")
     columns = [c for c in docs.columns if c not in ("tokens", "domains", "rate", "copies")]
     with_key = docs.select(*[F.col(f"`{c}`") for c in columns], F.xxhash64("doc_id", text).alias("__draw"))
+    if labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).isEmpty():
+        rate = float(max(1.0, least))
+        tokens = F.coalesce(F.regexp_count(F.col(text), F.lit(PIECE)), F.lit(0)).cast("long")
+        return docs.select(*[F.col(f"`{c}`") for c in columns], tokens.alias("tokens"), F.array().cast("array<double>").alias("domains"), F.lit(rate).alias("rate"), F.ceil(F.lit(rate)).alias("copies"))
     domain_shares(with_key, fit_domains(labelled, text, label), text).write.parquet(folder.table("shares"))
     shares = docs.sparkSession.read.parquet(folder.table("shares"))
     draw = F.pmod(F.col("__draw"), F.lit(1 << 30)) / float(1 << 30)

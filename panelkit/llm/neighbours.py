@@ -12,6 +12,8 @@ drawn by chance, so a vector that is near to very many others stays small too.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +25,6 @@ from panelkit.session import RunFolder
 LINKS, BACK = 24, 16
 #: Vectors compared with each other at the start, and how often they are dealt anew.
 BLOCK, DEALS = 512, 3
-ROUNDS = 8
 #: The graph is done when a round renews less than this share of its links.
 RENEWED = 0.02
 #: The nearest vectors that a search goes on from.
@@ -36,9 +37,9 @@ _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("s", pa.float32()), (
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Vectors that are stored as half-precision bytes."""
+    """Vectors that are stored as bytes."""
     blobs = column.to_pylist()
-    return np.frombuffer(b"".join(blobs), dtype="<f2").reshape(len(blobs), -1).astype(np.float32) if blobs else np.zeros((0, 1), np.float32)
+    return np.frombuffer(b"".join(blobs), dtype="<f4").reshape(len(blobs), -1) if blobs else np.zeros((0, 1), np.float32)
 
 
 def _edges(a: list | np.ndarray, b: list | np.ndarray, s: list | np.ndarray, fresh: np.ndarray | bool = True) -> pa.Table:
@@ -75,17 +76,20 @@ def _nearest(edges: DataFrame, groups: int, keep: int) -> DataFrame:
     return edges.withColumn("g", F.pmod(F.xxhash64("a"), F.lit(groups))).groupBy("g").applyInArrow(best, _EDGE)
 
 
-def encode(vectors: DataFrame, planes: int) -> DataFrame:
-    """(node, v, codes): the vector in half precision, and the sides of random planes that it lies on."""
+def encode(vectors: DataFrame, planes: int, largest: float) -> DataFrame:
+    """(node, v, codes): the vector in single precision, and the sides of random planes that it lies on.
+
+    Components are divided by the ``largest`` of all, so that no product overflows.
+    """
 
     def pack(batches):
         for batch in batches:
             rows = batch.column(1).to_pylist()
-            matrix = np.array(rows, dtype=np.float32).reshape(len(rows), -1)
+            matrix = (np.array(rows, dtype=np.float64).reshape(len(rows), -1) / largest).astype(np.float32)
             draw = np.random.default_rng(7).standard_normal((matrix.shape[1], DEALS, planes), dtype=np.float32)
             sides = np.einsum("nd,dtp->ntp", matrix, draw) > 0
             codes = (sides * (1 << np.arange(planes))).sum(axis=2) if planes else np.zeros((len(rows), DEALS), np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in matrix.astype("<f2")], pa.binary()), pa.array(codes.tolist(), pa.list_(pa.int64()))], ["node", "v", "codes"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in matrix.astype("<f4")], pa.binary()), pa.array(codes.tolist(), pa.list_(pa.int64()))], ["node", "v", "codes"])
 
     return vectors.select("node", "vector").mapInArrow(pack, "node long, v binary, codes array<long>")
 
@@ -138,7 +142,7 @@ def neighbour_graph(nodes: DataFrame, folder: RunFolder, groups: int) -> DataFra
 
     _nearest(_start(nodes), groups, LINKS).write.parquet(folder.table("graph-0"))
     edges = spark.read.parquet(folder.table("graph-0"))
-    for step in range(1, ROUNDS + 1):
+    for step in count(1):
         least = edges.groupBy("a").agg(F.when(F.count("*") >= LINKS, F.min("s")).otherwise(F.lit(float("-inf"))).cast("float").alias("least"))
         known = nodes.select(F.col("node").alias("member"), "v").join(least.withColumnRenamed("a", "member"), "member")
         pivots = _around(edges, step).join(known, "member").withColumn("g", F.pmod(F.xxhash64("pivot"), F.lit(groups)))
@@ -176,7 +180,7 @@ def search(queries: DataFrame, nodes: DataFrame, edges: DataFrame, folder: RunFo
         return _edges(a[once], b[once], s[once])
 
     beam = edges.join(queries.select(F.col("node").alias("a")), "a", "left_semi").withColumn("fresh", F.lit(True))
-    for step in range(ROUNDS * 2):
+    for step in count():
         least = beam.groupBy("a").agg(F.when(F.count("*") >= BEAM, F.min("s")).otherwise(F.lit(float("-inf"))).cast("float").alias("least"))
         asked = (beam.where("fresh").select("a", F.col("b").alias("pivot")).join(least, "a").join(queries.select(F.col("node").alias("a"), "v"), "a")
                  .select(group, "pivot", "a", "least", "v"))
@@ -193,7 +197,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, vector:
 
     ``vectors`` has vec_id and a vector; ``queries`` has the vec_id of rows of it. Nearness
     is the inner product, in double precision; equal scores go by the smaller vec_id.
-    Vectors that are null, zero, shorter than others or hold a null or a number that isn't
+    Vectors that are null, zero, haven't the commonest length or hold a null or a number that isn't
     finite take no part, nor do rows without a vec_id. Repeated rows of a vec_id count
     once. With fewer than ``k`` others, all come back.
     """
@@ -201,7 +205,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, vector:
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col(vector).alias("vector"))
             .where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)))
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    usual = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("many"), F.max(F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))).alias("largest")).orderBy(F.desc("many"), F.desc("size")).first()
+    size, largest = (usual.size, usual.largest) if usual else (0, 1.0)
     # the smallest ids of equal vectors, first within each input partition, as any number may be equal
     ids = lambda c: F.slice(F.array_sort(F.array_distinct(c)), 1, k + 1)
     some = rows.where(F.size("vector") == size).groupBy("vector", F.spark_partition_id().alias("p")).agg(ids(F.collect_list("vec_id")).alias("ids"))
@@ -209,7 +214,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, vector:
     distinct = spark.read.parquet(folder.table("vectors"))
     many = distinct.count()
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), many // GROUP)
-    encode(distinct, max(0, int(np.ceil(np.log2(max(many, 1) / BLOCK))))).write.parquet(folder.table("nodes"))
+    encode(distinct, max(0, int(np.ceil(np.log2(max(many, 1) / BLOCK)))), largest).write.parquet(folder.table("nodes"))
     nodes = spark.read.parquet(folder.table("nodes")).select("node", "v", "codes")
 
     asked = rows.join(queries.select(F.col("vec_id").cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi").join(distinct.select("vector", "node"), "vector").select(F.col("vec_id").alias("query_id"), "node").distinct()

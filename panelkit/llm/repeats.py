@@ -152,13 +152,9 @@ def repeated_spans(docs: DataFrame, text: str = "text", keep_text: bool = False)
     fields = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
     schema = pa.schema(fields + [("text", pa.string())] * keep_text)
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * keep_text
-    spark, by_pack = docs.sparkSession, packed.groupBy("pack")
-    census.compare(by_pack.applyInArrow(first, census.MESSAGE), WIDTHS).write.parquet(folder.table("sampled"))
-    folder.release()
-    replies = spark.read.parquet(folder.table("sampled"))
-    census.compare(by_pack.cogroup(replies.groupBy("pack")).applyInArrow(second, census.MESSAGE), WIDTHS).write.parquet(folder.table("suffixes"))
-    folder.release()
-    every = replies.unionByName(spark.read.parquet(folder.table("suffixes")))
+    by_pack = packed.groupBy("pack")
+    replies = folder.write(census.compare(by_pack.applyInArrow(first, census.MESSAGE), WIDTHS), "sampled")
+    every = replies.unionByName(folder.write(census.compare(by_pack.cogroup(replies.groupBy("pack")).applyInArrow(second, census.MESSAGE), WIDTHS), "suffixes"))
     return by_pack.cogroup(every.groupBy("pack")).applyInArrow(third, result).withColumn("doc_id", F.expr(f"nullif(doc_id, {(1 << 63) - 1}L)"))
 
 

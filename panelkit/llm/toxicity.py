@@ -25,11 +25,9 @@ LOOKALIKES = str.maketrans("абвгеікмнорстухѕјԁαεικνορτ
 #: Harmless phrases that contain words of abuse.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish", "white trash bag", "pond scum", "soap scum")
 
-#: Rows of each label that the lexicon and the curve are fitted on at most, about; drawn by a hash of the text.
+#: Rows of each label that the lexicon and the curve are fitted on at most, about.
 TRAINING_DOCUMENTS = 6_000
-#: Largest size of a learned lexicon; the terms with the most weight and support come first.
-MAX_TERMS = 20_000
-#: Shortest and longest word start that can become a term.
+#: Shortest and longest word start that can become a term. Shorter words become terms as whole words, with a blank behind.
 STEM = (4, 10)
 #: The lower bound of a term's log-odds (one-sided, 95 %) has to reach this.
 LEAST_LOG_ODDS = 1.5
@@ -54,9 +52,9 @@ class ToxicityModel:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.terms.items():
-            found.add_word(term, (len(term), weight))
+            found.add_word(term.rstrip(), (len(term.rstrip()), weight, term.endswith(" ")))
         for phrase in self.exceptions:
-            found.add_word(fold(phrase)[1], (len(phrase), None))
+            found.add_word(fold(phrase)[1], (len(phrase), None, True))
         found.make_automaton()
         return found
 
@@ -68,16 +66,21 @@ def weigh(text: str, automaton: ahocorasick.Automaton) -> float:
     low, folded = fold(text)
     best: dict[int, float] = {}
     hidden: list[tuple[int, int]] = []
-    for end, (length, weight) in automaton.iter(folded):
+    for end, (length, weight, whole) in automaton.iter(folded):
         start = end - length + 1
-        if start and low[start - 1].isalnum():
+        if (start and low[start - 1].isalnum()) or (whole and end + 1 < len(low) and low[end + 1].isalnum()):
             continue
         if weight is None:
-            if end + 1 == len(low) or not low[end + 1].isalnum():
-                hidden.append((start, end))
+            hidden.append((start, end))
         else:
             best[start] = max(weight, best.get(start, 0.0))
-    return sum(w for at, w in best.items() if not any(a <= at <= b for a, b in hidden))
+    hidden.sort()
+    total, k, reach = 0.0, 0, -1
+    for at in sorted(best):
+        while k < len(hidden) and hidden[k][0] <= at:
+            k, reach = k + 1, max(reach, hidden[k][1])
+        total += best[at] if at > reach else 0.0
+    return total
 
 
 def _features(weight: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -105,22 +108,24 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_docum
     """Learn the lexicon from three quarters of a bounded sample and the curve from the rest.
 
     Rows with a null text or label are left out. With one label only, or no row at
-    all, the lexicon is empty and every text gets the same low score.
+    all, the lexicon is empty and every text gets the same low score. The sample is drawn by
+    a hash of the text and, if there is one, the doc_id, so that copies are drawn apart.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
+    key = [F.col(c) for c in ("doc_id",) if c in labelled.columns] + [F.col(text)]
+    rows = labelled.select(F.xxhash64(*key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel({})
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    draw = F.pmod("key", F.lit(1 << 20))
     limit = F.when(F.col("label") == 1, int((1 << 20) * min(1, max_documents / sizes[1])) + 1).otherwise(int((1 << 20) * min(1, max_documents / sizes[0])) + 1)
-    sample = rows.where(draw < limit).withColumn("fold", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)))
+    sample = rows.where(draw < limit).withColumn("fold", F.pmod(F.xxhash64("key"), F.lit(4)))
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for value, kind in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = set(_WORD.findall(fold(value)[1]))
-                seen[kind].update({w[:k] for w in words for k in range(STEM[0], min(len(w), STEM[1]) + 1)})
+                seen[kind].update({w[:k] for w in words for k in range(STEM[0], min(len(w), STEM[1]) + 1)} | {f"{w} " for w in words if len(w) < STEM[0]})
                 seen[kind][""] += 1
         terms = list(seen[0].keys() | seen[1].keys())
         for at in range(0, len(terms), 50_000):
@@ -132,7 +137,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_docum
     a, b = F.col("toxic") + 0.5, F.col("clean") + 0.5
     odds = F.log(a / ((n["toxic"] or 0) + 1)) - F.log(b / ((n["clean"] or 0) + 1))
     found = (counts.where("term <> ''").withColumn("weight", odds).where(F.col("weight") - 1.64 * F.sqrt(1 / a + 1 / b) >= LEAST_LOG_ODDS)
-             .orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(MAX_TERMS).select("term", "weight").collect())
+             .select("term", "weight").collect())
     terms: dict[str, float] = {}
     for term, weight in sorted(((r["term"], r["weight"]) for r in found), key=lambda x: (len(x[0]), x[0])):
         if not any(term[:k] in terms for k in range(STEM[0], len(term))):

@@ -25,3 +25,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert len(rows) == len(left) + 4  # those three, and the second empty text
     assert shared in left[203]["text"] and shared not in left[204]["text"]
     assert left[7]["text"] == plain[7] and left[7]["copies"] >= 1
+
+
+def test_empty_tables_give_an_empty_corpus(spark, tmp_path):
+    tables = {"documents": "doc_id long, text string, lang string, source string, n_chars int", "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}
+    for name, columns in tables.items():
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -40,3 +40,13 @@ def test_few_and_odd_vectors(spark):
     assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found) == [(20, 1, 3, 1.0), (20, 2, 1, 0.5), (20, 3, 2, 0.5)]
     assert nearest_vectors(table.where("vec_id = 20"), table).count() == 0
     assert nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_large_components_and_one_longer_vector(spark):
+    draw = np.random.default_rng(9)
+    rows = [(k, (200_000 * draw.standard_normal(8)).tolist()) for k in range(300)] + [(999, [1.0] * 20)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id % 20 = 0")).collect()
+    for query in range(0, 300, 20):
+        own = [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query]
+        assert len(set(own) & set(brute_force(rows[:300], query, 20))) >= 18
