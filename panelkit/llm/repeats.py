@@ -37,6 +37,13 @@ SAMPLED, RUNS, SUFFIXES = 0, 1, 2
 WIDTHS = {SAMPLED: 4, RUNS: 8, SUFFIXES: 7}
 
 
+def _begins(ordered: np.ndarray) -> np.ndarray:
+    """Where each value begins in a sorted array."""
+    new = np.ones(len(ordered), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    return new
+
+
 class _Pack:
     """The texts of a pack, and the names of their suffixes."""
 
@@ -54,7 +61,7 @@ class _Pack:
         self.sampled = sampled[self._within(short)[sampled]]
         self.sampled_names = stretches.at(self.sampled, self.sampled + short)
         self.at = np.flatnonzero(whole)
-        self.doc = (np.searchsorted(self.starts, self.at, side="right") - 1).astype(np.int32)
+        self.doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.starts))[self.at]
         values = self.names[self.at]
         cut = (values & np.uint64(RUN - 1)) == 0
         if len(cut):
@@ -76,18 +83,20 @@ class _Pack:
 
     def first_owner(self, names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted distinct names, the smallest id that has each, and the place of each given name."""
-        order = np.argsort(names, kind="stable")
-        new = np.concatenate([[True], names[order][1:] != names[order][:-1]]) if len(names) else np.zeros(0, bool)
+        order = np.argsort(names)
+        ordered = names[order]
+        new = _begins(ordered)
         first, place = np.flatnonzero(new), np.empty(len(names), dtype=np.int64)
         place[order] = np.cumsum(new) - 1
-        owner = np.minimum.reduceat(self.ids[docs][order], first) if len(names) else np.zeros(0, np.int64)
-        return names[order][first], owner, place
+        owner = np.minimum.reduceat(self.ids[docs[order]], first) if len(names) else np.zeros(0, np.int64)
+        return ordered[first], owner, place
 
     def settle(self, replies: pa.Table) -> None:
         """``later``: suffixes in a run that a smaller document has; ``open``: those still to compare."""
-        names, counts = np.unique(self.sampled_names, return_counts=True)
-        twice = (census.answers(replies, SAMPLED) > 1) | (counts > 1)
-        hits = self.sampled[twice[np.searchsorted(names, self.sampled_names)]]
+        order = np.argsort(self.sampled_names)
+        new = _begins(self.sampled_names[order])
+        twice = (census.answers(replies, SAMPLED) > 1) | (np.diff(np.append(np.flatnonzero(new), len(new))) > 1)
+        hits = self.sampled[order[twice[np.cumsum(new) - 1]]]
         step = np.zeros(self.size + 1, dtype=np.int32)
         np.add.at(step, np.maximum(hits - PERIOD + 1, 0), 1)
         np.add.at(step, hits + 1, -1)
@@ -127,8 +136,9 @@ def repeated_spans(docs: DataFrame, text: str = "text", keep_text: bool = False)
 
     def first(key: tuple, rows: pa.Table) -> pa.Table:
         pack, k = _Pack(rows), key[0].as_py()
+        sampled = np.sort(pack.sampled_names)
         names, owner, _ = pack.first_owner(pack.run_names, pack.doc[pack.run_starts])
-        return census.table(census.messages(k, SAMPLED, np.unique(pack.sampled_names), ranges, WIDTHS[SAMPLED])
+        return census.table(census.messages(k, SAMPLED, sampled[_begins(sampled)], ranges, WIDTHS[SAMPLED])
                             + census.messages(k, RUNS, names, ranges, WIDTHS[RUNS], owner), census.MESSAGE_SCHEMA)
 
     def second(key: tuple, rows: pa.Table, replies: pa.Table) -> pa.Table:
