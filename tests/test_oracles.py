@@ -59,7 +59,7 @@ def test_matches_reference_sql(spark, name, scale):
 
 @pytest.mark.parametrize("name", sorted(name for name, (job, _) in CASES.items() if job.__module__ == forecast.__name__))
 def test_forecasts_over_complete_series(spark, name):
-    """The smallest tables have communes without a missing day, so forecasts have rows there."""
+    """The smallest tables have communes without a missing day."""
     job, sql = CASES[name]
     data_dir = scale_dir("sf0.001")
     found = job(spark, data_dir).cache()
