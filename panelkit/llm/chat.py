@@ -27,13 +27,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
+def block_of(turn: Column) -> Column:
+    return F.floor(F.coalesce(turn, F.lit(0)) / BLOCK_TURNS)
+
+
 def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 256, chars_per_token: int = 4) -> DataFrame:
     """One row per window: conv_id, block, window, text, context_chars, loss_spans.
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored. Null
     roles and texts count as empty, null conv_ids as one conversation. Turns of a
     conversation go by turn, then role and text, and repeated rows stay. A turn of
-    more than half the room is never cut: it gets a window of its own.
+    more than half the room is never cut: it gets a window of its own. The system turn
+    is a conversation's first turn if its role is system, whatever its number.
 
     ``context_chars`` is the length of the repeated turns at the start of ``text``;
     ``loss_spans`` holds (start, length) in characters, start from 0.
@@ -42,7 +47,7 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     order = ["turn", "role", "text"]
     rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
     head = F.concat(F.lit("### "), F.regexp_replace(escape(F.col("role")), ":", r"\\:"), F.lit(": "))
-    rows = (rows.withColumn("block", F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS))
+    rows = (rows.withColumn("block", block_of(F.col("turn")))
             .withColumn("head", head).withColumn("body", escape(F.col("text")))
             .withColumn("tokens", F.ceil((F.length("head") + F.length("body") + len(END)) / chars_per_token)))
     in_block = Window.partitionBy("conv_id", "block").orderBy(*order)
@@ -58,16 +63,21 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
             .withColumn("last", F.max("window").over(Window.partitionBy("conv_id", "block"))))
     next_window = F.when(F.col("window") < F.col("last"), F.struct("block", (F.col("window") + 1).alias("window"), F.lit(False).alias("new"))).otherwise(
         F.struct((F.col("block") + 1).alias("block"), F.lit(1).cast("long").alias("window"), F.lit(False).alias("new")))
-    is_system = (F.col("role") == "system") & (F.col("place") == 1) & (F.col("block") == 0)
-    repeats = ~is_system & (F.col("ends") - F.col("until") + F.col("tokens") <= history)
+    repeats = F.col("ends") - F.col("until") + F.col("tokens") <= history
     piece = F.struct("new", "place", "head", "body", ((F.col("role") == "assistant") & F.col("new")).alias("loss"))
     placed = (rows.withColumn("to", F.explode(F.filter(F.array(F.struct("block", "window", F.lit(True).alias("new")), F.when(repeats, next_window)), lambda x: x.isNotNull())))
               .select("conv_id", "to.*", "place", "head", "body", "role"))
     windows = (placed.groupBy("conv_id", "block", "window").agg(F.array_sort(F.collect_list(piece)).alias("pieces"), F.max("new").alias("any_new"))
                .where("any_new").drop("any_new"))
-    system = rows.where(is_system).select(F.col("conv_id").alias("of"), F.struct(F.lit(False).alias("new"), "place", "head", "body", F.lit(False).alias("loss")).alias("system"))
-    first = (F.col("block") == 0) & (F.col("window") == 1)
-    pieces = F.when(F.col("system").isNull() | first, F.col("pieces")).otherwise(F.concat(F.array("system"), F.col("pieces")))
+    opening = turns.groupBy(F.col("conv_id").alias("of")).agg(F.min(block_of(F.col("turn").cast("long"))).alias("opens"))
+    heads = rows.where((F.col("role") == "system") & (F.col("place") == 1))
+    system = heads.join(opening, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("opens"))).select(
+        "of", "opens", F.struct(F.lit(False).alias("new"), "place", "head", "body", F.lit(False).alias("loss")).alias("system"))
+    first = (F.col("block") == F.col("opens")) & (F.col("window") == 1)
+    # History may have brought the system turn along; then it is the repeated first turn of its block.
+    second = F.when(F.col("block") == F.col("opens"), F.lit(True)).otherwise((F.col("block") == F.col("opens") + 1) & (F.col("window") == 1))
+    others = F.filter("pieces", lambda p: p["new"] | (p["place"] > 1) | ~second)
+    pieces = F.when(F.col("system").isNull() | first, F.col("pieces")).otherwise(F.concat(F.array("system"), others))
     rendered = windows.join(system, F.col("conv_id").eqNullSafe(F.col("of")), "left").select("conv_id", "block", "window", pieces.alias("pieces"))
     size = lambda p: F.length(p["head"]) + F.length(p["body"]) + len(END)
     span = lambda at, p: F.struct((at + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length"))

@@ -56,20 +56,26 @@ def _buckets(points: np.ndarray, order: int) -> np.ndarray:
 
 
 def _slices(texts: list[str]) -> Iterator[tuple[np.ndarray, list[int], str]]:
-    """Texts joined by blanks up to SLICE code points: (owners, starts, joined text)."""
-    owners, starts, parts, size = [], [], [], 0
+    """Texts joined by blanks, about SLICE code points at a time: (owners, bounds, joined text).
+
+    ``bounds`` holds where each part starts and ends. A part is followed by the
+    characters that n-grams starting in it reach into, so a long text
+    has the same n-grams in parts as in one piece.
+    """
+    owners, bounds, parts, size = [], [], [], 0
+    reach = max(ORDERS) - 1
     for i, text in enumerate(texts):
         for at in range(0, len(text), SLICE):
-            part = text[at : at + SLICE] + "  "
+            part = text[at : at + SLICE + reach] + " " * (reach + 1)
             if size and size + len(part) > SLICE:
-                yield np.array(owners), starts, "".join(parts)
-                owners, starts, parts, size = [], [], [], 0
+                yield np.array(owners), bounds, "".join(parts)
+                owners, bounds, parts, size = [], [], [], 0
             owners.append(i)
-            starts.append(size)
+            bounds += [size, size + min(SLICE, len(text) - at)]
             parts.append(part)
             size += len(part)
     if size:
-        yield np.array(owners), starts, "".join(parts)
+        yield np.array(owners), bounds, "".join(parts)
 
 
 def _lower(text: str) -> str:
@@ -103,10 +109,10 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
         for batch in batches:
             for value, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 into = counts.setdefault(lang, np.zeros(1 << BUCKET_BITS, dtype=np.int64))
-                for _, _, joined in _slices([value]):
+                for _, (start, end), joined in _slices([value]):
                     points = _code_points(_lower(joined))
                     for order in ORDERS:
-                        into += np.bincount(_buckets(points, order), minlength=1 << BUCKET_BITS)
+                        into += np.bincount(_buckets(points, order)[start:end], minlength=1 << BUCKET_BITS)
         for lang, into in counts.items():
             used = np.flatnonzero(into)
             yield pa.RecordBatch.from_pydict({
@@ -126,11 +132,11 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
 
 def _log_likelihoods(texts: list[str], model: LanguageModel) -> np.ndarray:
     out = np.zeros((len(texts), len(model.languages)))
-    for owners, starts, joined in _slices(texts):
+    for owners, bounds, joined in _slices(texts):
         points = _code_points(_lower(joined))
         for order in ORDERS:
             gathered = model.log_prob[_buckets(points, order)]
-            np.add.at(out, owners, np.add.reduceat(gathered, starts, axis=0, dtype=np.float64))
+            np.add.at(out, owners, np.add.reduceat(gathered, bounds, axis=0, dtype=np.float64)[::2])
     return out
 
 
@@ -140,11 +146,12 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep: lis
     A text that is null or has no letter gets ``und`` with score 0, as does every
     text when the model knows no language. Of equally likely languages the first
     in alphabetical order wins. Texts are scored whole, whatever their length.
+    Columns of the input that are named ``lang_pred`` or ``score`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.select(*(keep if keep is not None else [F.col(f"`{c}`") for c in docs.columns if c != text]),
+    kept = docs.select(*(keep if keep is not None else [F.col(f"`{c}`") for c in docs.columns if c not in (text, "lang_pred", "score")]),
                        F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("__text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "__text")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "__text"), "lang_pred string", "score double"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -163,4 +170,4 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep: lis
                 [*batch.columns[:-1], pa.array(answer, pa.string()), pa.array(sure)],
                 names=[*batch.schema.names[:-1], "lang_pred", "score"])
 
-    return kept.mapInArrow(score, f"{schema}, lang_pred string, score double")
+    return kept.mapInArrow(score, schema)
