@@ -15,7 +15,7 @@ REGION_DEPARTMENTS = ["75", "77", "78", "91", "92", "93", "94", "95"]
 NULL_TOKENS = ["N/A - résultat non disponible", "N/A - division par 0", "s", "nd"]
 
 _DMY = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z"
-_DECIMAL = r"\A[+-]?(\d+[.,]?\d*|[.,]\d+)\z"
+_DECIMAL = r"\A[+-]?(\d+[.,]?\d*|[.,]\d+)([eE][+-]?\d+)?\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -48,7 +48,7 @@ def parse_dmy_date(c: str | Column) -> Column:
 
 
 def parse_decimal_comma(c: str | Column) -> Column:
-    """Read ``12,50`` (or ``12.50``) as a double; text that is not a plain decimal number is null."""
+    """Read ``12,50`` (or ``12.50``) as a double; an exponent may follow. Other text is null."""
     text = strip_ws(c)
     return F.when(text.rlike(_DECIMAL), F.translate(text, ",", ".").try_cast("double"))
 

@@ -137,8 +137,13 @@ def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def cast_columns(df: DataFrame, cols: Sequence[str], dtype: str | T.DataType) -> DataFrame:
-    """Convert columns; text that does not convert becomes null instead of failing."""
-    return df.withColumns({c: F.col(f"`{c}`").try_cast(dtype) for c in cols})
+    """Convert columns; text that does not convert becomes null instead of failing.
+
+    So does text like ``12d``, which a plain cast reads as a number with a type suffix.
+    """
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    plain = lambda c: F.when(~F.col(f"`{c}`").rlike(r"\d\.?[dDfF]\s*\z"), F.col(f"`{c}`")) if c in texts and dtype not in ("string", "binary") else F.col(f"`{c}`")
+    return df.withColumns({c: plain(c).try_cast(dtype) for c in cols})
 
 
 def fill_constant(df: DataFrame, cols: Sequence[str], value) -> DataFrame:

@@ -212,30 +212,6 @@ def kernel_density(
     )
 
 
-def bivariate_stats(df: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
-    """Per (feature, target) pair over rows where both are present: n, Pearson r
-    (null for zero variance), means and the least-squares line of target on feature.
-
-    All pairs are stacked in one pass and aggregated by pair.
-    """
-    pairs = [F.struct(F.lit(f).alias("feature"), F.lit(t).alias("target"), F.col(f).cast("double").alias("x"), F.col(t).cast("double").alias("y")) for f in features for t in targets]
-    long = df.select(F.inline(F.array(*pairs))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    agg = long.groupBy("feature", "target").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("x").alias("mean_x"),
-        F.avg("y").alias("mean_y"),
-        F.covar_pop("x", "y").alias("_cov"),
-        F.var_pop("x").alias("_vx"),
-        F.var_pop("y").alias("_vy"),
-    )
-    r = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy")))
-    slope = F.when(F.col("_vx") > 0, F.col("_cov") / F.col("_vx"))
-    return agg.select(
-        "feature", "target", "n", r.alias("r"), "mean_x", "mean_y", slope.alias("slope"),
-        (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
-    )
-
-
 def hexbin_counts(df: DataFrame, x: str, ys: Sequence[str], bins: int = 60) -> DataFrame:
     """Row counts per hexagonal cell of (feature, x) for each feature in ``ys``.
 

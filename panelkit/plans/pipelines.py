@@ -20,6 +20,7 @@ from panelkit.operators.encoding import target_encode_crossfit as crossfit_encod
 from panelkit.operators.impute import fit_medians, knn_impute, median_impute
 from panelkit.operators.models import fit_boosted_trees as fit_boosting
 from panelkit.operators.models import split_counts
+from panelkit.operators.relations import pair_sums
 from panelkit.operators.sampling import group_kfold, group_split
 from panelkit.operators.timeseries import smooth_and_lag
 from panelkit.operators.transforms import apply_yeo_johnson, fit_yeo_johnson
@@ -415,7 +416,7 @@ def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = profile.column_summary(long).withColumnRenamed("variable", "feature")
     profile.fixed_histogram(long, 30).write.parquet(run.table("histograms"))
     profile.kernel_density(profile.stack(feats, POLLUTANTS)).write.parquet(run.table("target_densities"))
-    pairs = profile.bivariate_stats(feats, features, POLLUTANTS)
+    pairs = pair_sums(feats, features, POLLUTANTS)
     return pairs.join(summary.select("feature", "n_missing", "q1", "median", "q3", "sd"), "feature", "left")
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import profile
+from panelkit.operators.relations import pair_sums
 from panelkit.plans import inputs
 from panelkit.plans.sql_fragments import CLEAN_READINGS_CTE, DAILY_WEATHER_CTE, PANEL_CTE, WEATHER_VARS, with_ctes
+from panelkit.session import RunFolder
 from panelkit.sources.tables import POLLUTANTS, WEATHER_VARIABLES
 
 PANEL_VARIABLES = [*POLLUTANTS, *WEATHER_VARIABLES]
@@ -51,7 +53,8 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bivariate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, r, means and least-squares line for every weather feature and pollutant pair."""
-    return profile.bivariate_stats(inputs.panel(spark, data_dir), WEATHER_VARIABLES, POLLUTANTS)
+    panel = RunFolder(spark, "bivariate_stats").write(inputs.panel(spark, data_dir), "panel")
+    return pair_sums(panel, WEATHER_VARIABLES, POLLUTANTS)
 
 
 def hexbin_counts(spark: SparkSession, data_dir: str, bins: int = 60) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Each export file has three preamble lines, then ``;``-separated records with
 ``"`` quoting (doubled quotes escape; quoted fields may hold ``;`` and line
-breaks). The first record is the header. Reassembling records needs the quote
-parity of everything before a line, which is a running count per file: a
-window partitioned by file. Files are delivery units of bounded size, so each
-file's lines are scanned by one task while different files run in parallel.
+breaks). The first record is the header. Where a record begins depends on the
+quotes of all lines before it. Files are cut into blocks of lines that tasks scan
+side by side; one row per block carries open quotes and records over to the next.
 
 Output is long: one row per (record, column) with a numeric value, which is
 the shape later profiling and pivoting steps want.
@@ -19,8 +18,10 @@ from pyspark.sql import functions as F
 from panelkit.functions.text import NULL_TOKENS, null_if_token, parse_decimal_comma, strip_ws
 
 PREAMBLE_LINES = 3
-# Split on semicolons that are followed by an even number of quotes (outside quotes).
-_FIELD_SPLIT = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: Lines of a file that one task scans at a time.
+BLOCK_LINES = 20_000
+# A semicolon and the field behind it: runs of plain or quoted text, each read once.
+_FIELD = r';((?:[^";]++|"[^"]*+(?:"|\z))*+)'
 
 
 def export_kind(name: str | Column) -> Column:
@@ -35,32 +36,42 @@ def unquote(field: Column) -> Column:
     return F.when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
-def records(lines: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
+def records(lines: DataFrame, preamble: int = PREAMBLE_LINES, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Reassemble logical records: (export_name, rec_no, fields array), header included.
 
-    Exact duplicate lines are dropped first. Empty records are not records.
+    Exact duplicate lines are dropped first. Empty records are not records. ``rec_no``
+    is the number of a record's first line.
     """
-    lines = lines.dropDuplicates(["export_name", "line_no"])
-    by_file = Window.partitionBy("export_name").orderBy("line_no")
+    block = F.floor(F.col("line_no") / block_lines).alias("block")
+    lines = (lines.select("export_name", block, "line_no", "line").repartition("export_name", "block")
+             .dropDuplicates(["export_name", "block", "line_no"]))
+    in_block = Window.partitionBy("export_name", "block").orderBy("line_no")
+    in_file = Window.partitionBy("export_name").orderBy("line_no")
+    tops = lines.select("export_name", "block", "line_no", F.row_number().over(in_block).alias("place")).filter(F.col("place") <= preamble)
+    tops = tops.select("export_name", "line_no", F.row_number().over(in_file).alias("place")).filter(F.col("place") <= preamble)
+    body = lines.join(tops.groupBy("export_name").agg(F.max("line_no").alias("top")), "export_name").filter(F.col("line_no") > F.col("top"))
+
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    body = lines.select(
-        "export_name", "line_no", "line", quotes.alias("_q"), F.row_number().over(by_file).alias("_rank")
-    ).filter(F.col("_rank") > preamble)
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_file.rowsBetween(Window.unboundedPreceding, 0)
-    starts = body.select(
-        "export_name", "line_no", "line",
-        (F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2 == 0).cast("int").alias("_start"),
-    )
-    numbered = starts.select("export_name", "line_no", "line", F.sum("_start").over(upto).alias("rec_no"))
+    before = F.coalesce(F.sum(quotes).over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    scanned = body.select("export_name", "block", "line_no", "line", quotes.alias("quotes"), (before % 2).alias("parity"))
+
+    # A block's last record start depends on whether a quote is open where the block begins, so keep both.
+    last_start = [F.max(F.when(F.col("parity") == k, F.col("line_no"))).alias(f"last_{k}") for k in (0, 1)]
+    blocks = scanned.groupBy("export_name", "block").agg(F.sum("quotes").alias("quotes"), *last_start)
+    earlier = Window.partitionBy("export_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("export_name", "block", "last_0", "last_1", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).alias("open"))
+    carried = carried.select("export_name", "block", "open", F.max(F.when(F.col("open") == 0, F.col("last_0")).otherwise(F.col("last_1"))).over(earlier).alias("running"))
+
+    starts = F.when(F.col("parity") == F.col("open"), F.col("line_no"))
+    numbered = scanned.join(carried, ["export_name", "block"]).select(
+        "export_name", "line_no", "line", F.coalesce(F.max(starts).over(in_block.rowsBetween(Window.unboundedPreceding, 0)), F.col("running")).alias("rec_no"))
     grouped = numbered.groupBy("export_name", "rec_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
     )
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
     recs = grouped.select("export_name", "rec_no", text.alias("text")).filter(F.col("text") != "")
-    return recs.select(
-        "export_name", "rec_no", F.transform(F.split("text", _FIELD_SPLIT), unquote).alias("fields")
-    )
+    fields = F.regexp_extract_all(F.concat(F.lit(";"), F.col("text")), F.lit(_FIELD), F.lit(1))
+    return recs.select("export_name", "rec_no", F.transform(fields, unquote).alias("fields"))
 
 
 def header_names(recs: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -24,12 +24,18 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-def scan_delimited(spark: SparkSession, path: str, sep: str = ";", schema: T.StructType | str | None = None) -> DataFrame:
-    """Semicolon files whose quoted fields may span lines, with surrounding spaces trimmed."""
+#: Texts keep their outer white space, and a line break inside quotes stays as it is.
+_WHOLE_TEXTS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "lineSep": "\n"}
+
+
+def scan_delimited(spark: SparkSession, path: str, sep: str = ";", schema: T.StructType | str | None = None, trim: bool = True) -> DataFrame:
+    """Semicolon files whose quoted fields may span lines, with surrounding spaces trimmed unless ``trim`` is false."""
     reader = (
         spark.read.option("header", True).option("sep", sep).option("multiLine", True).option("quote", '"')
         .option("escape", '"').option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
     )
+    # Only what is absent is null; a null value of "" would take in quoted empty texts too.
+    reader = reader if trim else reader.options(nullValue="\0", **_WHOLE_TEXTS)
     reader = reader.schema(schema) if schema is not None else reader
     return reader.csv(path)
 
@@ -67,15 +73,15 @@ def append_batches(df: DataFrame, key: str, run, name: str, batch_size: int = 25
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Headed CSV or TSV without an index column."""
-    df.write.csv(path, header=True, sep=sep)
+    """Headed CSV or TSV without an index column. ``scan_delimited`` without trimming reads back what was written."""
+    df.write.options(**_WHOLE_TEXTS).csv(path, header=True, sep=sep)
 
 
 def write_csv_decimal_comma(df: DataFrame, path: str) -> None:
     """';'-separated text with ',' as the decimal mark in numeric columns."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
     text = df.select(*[F.translate(F.col(c).cast("string"), ".", ",").alias(c) if c in numeric else F.col(c) for c in df.columns])
-    text.write.csv(path, header=True, sep=";")
+    write_csv(text, path, sep=";")
 
 
 def save_run(spark: SparkSession, path: str, predictions: DataFrame, model, params: dict, feature_names: Sequence[str]) -> None:
