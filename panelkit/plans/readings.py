@@ -67,7 +67,7 @@ def upsert_pollutant_corrections(spark: SparkSession, data_dir: str, cutoff=None
     elif not hasattr(cutoff, "alias"):
         cutoff = F.lit(cutoff).cast("timestamp")
     run = RunFolder(spark, "upsert_pollutant_corrections")
-    base = current_readings(accepted_rows(raw.filter(F.col("received_at") < cutoff)))
+    base = current_readings(accepted_rows(raw.filter((F.col("received_at") < cutoff) | F.col("received_at").isNull())))
     base.write.parquet(run.table("clean_v0"))
     batch = accepted_rows(raw.filter(F.col("received_at") >= cutoff))
     stored = spark.read.parquet(run.table("clean_v0"))

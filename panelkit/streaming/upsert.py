@@ -30,7 +30,10 @@ def use_scalable_state(spark: SparkSession) -> None:
 
 
 def arrival_waves(df: DataFrame, order: str, waves: int = 2) -> list[DataFrame]:
-    """Split a table into consecutive arrival waves by ``order`` (approximate quantile cut points)."""
+    """Split a table into consecutive arrival waves by ``order`` (approximate quantile cut points).
+
+    Rows without an arrival belong to the first wave.
+    """
     num = F.unix_micros(order).cast("double") if isinstance(df.schema[order].dataType, T.TimestampType) else F.col(order).cast("double")
     keyed = df.withColumn("_arrival", num)
     cuts = keyed.approxQuantile("_arrival", [i / waves for i in range(1, waves)], 0.001) if waves > 1 else []
@@ -41,7 +44,8 @@ def arrival_waves(df: DataFrame, order: str, waves: int = 2) -> list[DataFrame]:
         if lo is not None:
             part = part.filter(F.col("_arrival") >= F.lit(lo))
         if hi is not None:
-            part = part.filter(F.col("_arrival") < F.lit(hi))
+            early = F.col("_arrival") < F.lit(hi)
+            part = part.filter(early | F.col("_arrival").isNull() if lo is None else early)
         parts.append(part)
     return parts
 
