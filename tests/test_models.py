@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from panelkit.operators.encoding import target_encode_crossfit
@@ -77,6 +80,18 @@ def test_boosting_beats_the_mean_and_counts_splits(spark):
     assert set(counts) == {"x1", "x2"} and counts["x1"] > 0
 
 
+def test_boosting_writes_nothing_and_scores_all_trees_at_once(spark):
+    folder = pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = len(list(folder.rglob("*")))
+    df = spark.createDataFrame([(float(k % 7), float(k % 5), float((k % 7) * (k % 5)), k % 10 == 0) for k in range(300)], "a double, b double, y double, hold boolean")
+    model = fit_boosted_trees(df, ["a", "b"], "y", "hold", max_trees=22, patience=22, step_size=0.2, max_depth=2)
+    assert len(list(folder.rglob("*"))) == before
+    assert model.n_trees > 20
+    for row in model.predict(df).limit(20).collect():
+        each = sum(tree.predict(Vectors.dense(row.a, row.b)) for tree in model.trees)
+        assert row.prediction == pytest.approx(model.base + 0.2 * each)
+
+
 def test_crossfit_encoding_uses_other_folds_only(spark):
     rows = [("a", 0, 1.0, "p"), ("a", 1, 3.0, "p"), ("b", 0, 5.0, "q"), ("b", 1, 7.0, "p"), ("a", 1, 2.0, "q"), ("c", 0, 4.0, "q")]
     df = spark.createDataFrame([(f"r{i}", *r) for i, r in enumerate(rows)], "rid string, cat string, fold int, y double, other string")
