@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 CELLS = 60
 #: Places in a cell are compared as whole numbers of this unit, so that ties are exact.
 UNIT = 10**9
+#: More than the half cells along any range.
+SIDE = 4 * CELLS
 
 _SUMS = ["n", "x", "y", "xx", "yy", "xy"]
 _ENDS = ["low_x", "high_x", "low_y", "high_y"]
@@ -107,9 +109,11 @@ def hexagon_counts(df: DataFrame, features: Sequence[str], targets: Sequence[str
             for (feature, target), (low, high, low_y, high_y) in ranges.items():
                 a, b = x[:, features.index(feature)], y[:, targets.index(target)]
                 both = ~np.isnan(a) & ~np.isnan(b)
-                centres = np.column_stack(nearest_centres(scaled(a[both], low, high, CELLS), scaled(b[both], low_y, high_y, CELLS / np.sqrt(3))))
-                for (u, v), n in zip(*np.unique(centres, axis=0, return_counts=True), strict=True):
-                    cells[feature, target, u / 2, v / 2] = cells.get((feature, target, u / 2, v / 2), 0) + int(n)
+                u, v = nearest_centres(scaled(a[both], low, high, CELLS), scaled(b[both], low_y, high_y, CELLS / np.sqrt(3)))
+                # both coordinates in one number, which is much faster to count than pairs
+                for cell, n in zip(*np.unique((u + 1) * SIDE + v + 1, return_counts=True), strict=True):
+                    at = feature, target, (cell // SIDE - 1) / 2, (cell % SIDE - 1) / 2
+                    cells[at] = cells.get(at, 0) + int(n)
         rows = [(*k, n) for k, n in cells.items()]
         for at in range(0, len(rows), 50_000):
             part = list(zip(*rows[at : at + 50_000], strict=True))
