@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import datetime as dt
 import io
@@ -102,6 +103,15 @@ def test_global_position_is_partition_independent(spark):
     assert a[-1]["cum_v"] == pytest.approx(sum(v for v, _ in vals))
 
 
+def test_global_position_leaves_no_count_to_later_readers(spark):
+    numbered = with_global_position(spark.range(0, 50).repartition(5), ["id"], sums=["id"])
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        numbered.explain()
+    assert "Exchange" not in plan.getvalue() and "Join" not in plan.getvalue()
+    assert [r.cum_id for r in numbered.orderBy("position").collect()] == [k * (k + 1) / 2 for k in range(50)]
+    assert with_global_position(spark.range(0), ["id"], sums=["id"]).collect() == []
+
+
 def test_exact_quantiles_and_medians(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "x double")
     q = {r["prob"]: r["quantile"] for r in exact_quantiles(df.select(F.lit("x").alias("g"), "x"), "g", "x", [0.25, 0.5, 0.75]).collect()}
