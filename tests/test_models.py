@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from panelkit.operators import models
 from panelkit.operators.encoding import target_encode_crossfit
 from panelkit.operators.models import (
     elastic_net_cd,
@@ -92,6 +93,15 @@ def test_boosting_writes_nothing_and_scores_all_trees_at_once(spark):
         assert row.prediction == pytest.approx(model.base + 0.2 * each)
 
 
+def test_boosting_gives_up_shuffle_files_on_the_way(spark, monkeypatch):
+    freed = []
+    monkeypatch.setattr(models, "RESCORED", 3)
+    monkeypatch.setattr(models, "free_shuffle_files", freed.append)
+    df = spark.createDataFrame([(float(k % 7), float(k % 7) ** 2) for k in range(100)], "a double, y double")
+    assert fit_boosted_trees(df, ["a"], "y", max_trees=7, max_depth=2).n_trees == 7
+    assert len(freed) == 2
+
+
 def test_crossfit_encoding_uses_other_folds_only(spark):
     rows = [("a", 0, 1.0, "p"), ("a", 1, 3.0, "p"), ("b", 0, 5.0, "q"), ("b", 1, 7.0, "p"), ("a", 1, 2.0, "q"), ("c", 0, 4.0, "q")]
     df = spark.createDataFrame([(f"r{i}", *r) for i, r in enumerate(rows)], "rid string, cat string, fold int, y double, other string")
