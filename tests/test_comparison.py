@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from conftest import scale_dir
 from panelkit.operators.models import elastic_net_cd
@@ -92,6 +93,24 @@ def test_panels_of_several_models(spark):
         assert panel("worst").ninsee.tolist() == worst and panel("worst").x.tolist() == [len(errors[c]) for c in worst]
 
 
+def test_boosted_model_is_the_first_trees_of_one_fit(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(comparison, "PATIENCE", 10)
+    monkeypatch.setattr(comparison, "TREES", 20)
+    fits, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: fits.append((self, rows)) or fit(self, rows))
+    draw = np.random.default_rng(5)
+    rows = [(0, k % 5 == 0, float(a), float(b), float(a > 0) + float(e)) for k, (a, b, e) in enumerate(draw.normal(size=(400, 3)))]
+    design = spark.createDataFrame(rows, "fold int, holdout boolean, a double, b double, y double")
+    model, assembler = comparison._boosted(design, "y", ["a", "b"])
+    assert len(fits) == 1 and model.getNumTrees < 20
+    table = assembler.transform(design)
+    again = fit(GBTRegressor(featuresCol="x", labelCol="y", maxIter=model.getNumTrees, maxDepth=comparison.DEPTH, stepSize=comparison.STEP, minInstancesPerNode=comparison.LEAF_ROWS, seed=1), table.where("not holdout"))
+    model.write().save(str(tmp_path / "model"))
+    want = [r.prediction for r in again.transform(table).collect()]
+    for same in (model, GBTRegressionModel.load(str(tmp_path / "model"))):
+        assert [r.prediction for r in same.transform(table).collect()] == pytest.approx(want)
+
+
 def test_comparison_keeps_its_laws(spark, monkeypatch):
     monkeypatch.setattr(comparison, "PATIENCE", 5)
     monkeypatch.setattr(comparison, "TREES", 20)
