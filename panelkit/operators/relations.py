@@ -29,13 +29,15 @@ def _columns(batch: pa.RecordBatch, first: int, many: int) -> np.ndarray:
     return np.column_stack([batch.column(first + k).to_numpy(zero_copy_only=False).astype(float) for k in range(many)])
 
 
-def pair_sums(df: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
+def pair_sums(df: DataFrame, features: Sequence[str], targets: Sequence[str], means: dict[str, float | None] | None = None) -> DataFrame:
     """A row for each pair of a feature and a target that has complete rows.
 
     n, correlation r, means, slope and intercept of the least-squares line, and the ends of
     both ranges, all over rows that have both values. Without spread, r and the line are null.
+    ``means`` are those of all columns, if known.
     """
-    centre = [v or 0.0 for v in df.agg(*[F.avg(c) for c in [*features, *targets]]).first()]
+    columns = [*features, *targets]
+    centre = [v or 0.0 for v in (df.agg(*[F.avg(c) for c in columns]).first() if means is None else [means.get(c) for c in columns])]
     p = len(features)
     names = pa.array([f for f in features for _ in targets]), pa.array([t for _ in features for t in targets])
 
