@@ -32,6 +32,12 @@ def _days(n):
     return [D0 + dt.timedelta(days=i) for i in range(n)]
 
 
+def test_all_smoothed_columns_grow_one_array(spark):
+    df = spark.createDataFrame([("a", d, 1.0, 2.0, None) for d in _days(3)], "ninsee string, date date, u double, v double, w double")
+    plan = smooth_and_lag(df, "ninsee", "date", ["u", "v", "w"], lags=(1,), gaps="carry")._jdf.queryExecution().analyzed().toString()
+    assert plan.count("aggregate(_series_rows") == 1
+
+
 def test_smoothing_and_lags_worked_case(spark):
     xs = [10.0, 20.0, 14.0, 18.0, 16.0]
     rows = [("a", d, x) for d, x in zip(_days(5), xs)]

@@ -52,6 +52,10 @@ def test_quantiles_of_close_values_take_another_step(table, monkeypatch):
     assert shifts == [wide.FIRST, wide.SECOND, 0]
 
 
+def test_medians_of_a_stored_table_are_the_same(table):
+    assert impute.fit_medians(table, COLUMNS[:6], stored=True) == impute.fit_medians(table, COLUMNS[:6])
+
+
 def test_ordinals_keep_order_and_value():
     x = np.array([-np.inf, -2.5, -1e-300, -0.0, 0.0, 3.0, np.inf, np.nan])
     k = ordinal(x)
